@@ -8,14 +8,20 @@ These are what a scheduler or notebook calls; the functions they wrap take
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logyard.plans import best_diameter as bd
+from logyard.plans import estimates as est
+from logyard.plans import forecast as fc
 from logyard.plans import monthly_revenue as mr
 from logyard.plans import quality as dq
 from logyard.plans import relations as rel
+from logyard.plans import refresh as rf
 from logyard.plans import revenue as rv
+from logyard.plans import segments as seg
 from logyard.plans import weekly_units as wu
 from logyard.session import fresh_folder
+from logyard.streaming import reports as st
 from logyard.sources.tables import load_sales_tables, read_table
 
 
@@ -246,3 +252,70 @@ def client_type_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_without_lines(spark: SparkSession, folder: str) -> DataFrame:
     return dq.orders_without_lines(_t(spark, folder))
+
+
+# --- saving and refreshing reports -------------------------------------------
+
+def sink_report_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the monthly revenue report twice to a fresh folder (the second
+    write replacing the first) and return what reads back."""
+    report = mr.monthly_revenue(_t(spark, folder))
+    path = fresh_folder(spark, "report-sink")
+    rf.save_and_read_back(spark, report, path, rf.REPORT_SCHEMAS["report_monthly_revenue"])
+    return rf.save_and_read_back(spark, report, path, rf.REPORT_SCHEMAS["report_monthly_revenue"])
+
+
+def report_refresh_all(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Produce and save all three reports; one row per report with its row count."""
+    return rf.refresh_all_reports(spark, _t(spark, folder), out_dir or fresh_folder(spark, "reports"))
+
+
+def merge_monthly_revenue(spark: SparkSession, folder: str, cutoff: int | None = None,
+                          root: str | None = None) -> DataFrame:
+    """Save the revenue report over orders up to ``cutoff``, merge in the
+    later orders (twice, the repeat adding nothing) and return the table."""
+    t = _t(spark, folder)
+    if cutoff is None:
+        cutoff = t.wood_orders.agg(F.percentile_approx("id", 0.8)).first()[0] or 0
+    store = rf.MonthlyRevenueStore(spark, root or fresh_folder(spark, "monthly-revenue"))
+    store.initial_load(t, cutoff)
+    store.merge_new_orders(t)
+    store.merge_new_orders(t)
+    return store.read()
+
+
+# --- streaming ---------------------------------------------------------------
+
+def stream_weekly_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the order lines through the weekly units aggregation and return the table."""
+    lines = st.line_stream(spark, folder, file_glob="order_contents.parquet")
+    return st.run_weekly_units(spark, lines, _t(spark, folder), fresh_folder(spark, "weekly-stream"))
+
+
+def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the order lines through the monthly revenue aggregation and return the table."""
+    lines = st.line_stream(spark, folder, file_glob="order_contents.parquet")
+    return st.run_monthly_revenue(spark, lines, _t(spark, folder),
+                               fresh_folder(spark, "revenue-stream"))
+
+
+# --- estimates, forecasts and segments ---------------------------------------
+
+def approx_distinct_buyers_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    return est.distinct_buyers_per_month(_t(spark, folder))
+
+
+def approx_quantity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return est.quantity_percentiles(_t(spark, folder))
+
+
+def approx_top_goods(spark: SparkSession, folder: str) -> DataFrame:
+    return est.most_frequent_goods(_t(spark, folder), 20)
+
+
+def forecast_weekly_units(spark: SparkSession, folder: str) -> DataFrame:
+    return fc.forecast_weekly_units(_t(spark, folder))
+
+
+def infer_missing_client_type(spark: SparkSession, folder: str) -> DataFrame:
+    return seg.predict_missing_segments(_t(spark, folder))

@@ -107,3 +107,7 @@ class SalesTables:
 def load_sales_tables(spark: SparkSession, folder: str, verify: bool = True) -> SalesTables:
     """Load the six sales tables from ``folder`` with declared schemas."""
     return SalesTables(**{name: read_table(spark, folder, name, verify) for name in SALES_SCHEMAS})
+
+
+# The order lines as stored.
+STORED_LINES_SQL = "SELECT order_id, good_id, quantity FROM order_contents"
