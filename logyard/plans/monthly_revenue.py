@@ -23,9 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logyard.functions import (LINE_MONEY, MONEY, line_revenue, month_label, order_year,
-                               with_default)
-from logyard.operators.aggregates import sum_revenue
+from logyard.functions import (MONEY, line_revenue, month_label, month_start, money_sum,
+                               order_year, with_default)
 from logyard.operators.joins import goods_of_known_type, price_pairs, with_client_type, with_orders
 from logyard.operators.reshape import pivot_series
 from logyard.operators.windows import running_total
@@ -48,23 +47,48 @@ def _kept_goods(t: SalesTables, length_over, *extra: str) -> DataFrame:
     return t.broadcast(kept.select(F.col("id").alias("good_id"), *extra), "goods", "wood_types")
 
 
-def priced_units(t: SalesTables, length_over, group_cols: list[str]) -> DataFrame:
-    """Revenue of kept lines, summed per ``group_cols`` + month, before any
-    buyer lookup. ``group_cols`` may name ``client_id`` or ``wood_type_id``."""
-    extra = [c for c in group_cols if c == "wood_type_id"]
+def priced_units(t: SalesTables, length_over, orders: DataFrame, key: str) -> DataFrame:
+    """Revenue of kept (line, price) pairs per ``key`` and month.
+
+    ``orders`` carries ``id``, ``ordered_ts`` and, unless ``key`` is a product
+    column, ``key`` itself. Units are summed as integers per (product, key,
+    month) - a set the size of the catalogue times the months - with a
+    map-side partial aggregate, so the large shuffle of lines ends in a few
+    rows per task. Only those sums meet the broadcast prices of the same
+    product and year and are multiplied in exact decimals; this is exact
+    because every line of a group matches the same price rows. The 'yyyy-MM'
+    label is formatted on aggregated rows only.
+    """
+    goods_cols = [key] if key == "wood_type_id" else []
     lines = t.order_contents.select("order_id", "good_id", "quantity").join(
-        _kept_goods(t, length_over, *extra), "good_id")
-    order_cols = ["ordered_ts"] + [c for c in group_cols if c == "client_id"]
-    lines = with_orders(lines, t.wood_orders, *order_cols)
-    units = (lines.groupBy("good_id", *group_cols,
-                           order_year("ordered_ts").alias("year"),
-                           month_label("ordered_ts").alias("month"))
-             .agg(F.sum("quantity").alias("units")))
-    prices = t.broadcast(t.prices.select("good_id", order_year("date_start").alias("year"),
+        _kept_goods(t, length_over, *goods_cols), "good_id")
+    order_cols = ["ordered_ts"] + ([] if goods_cols else [key])
+    lines = with_orders(lines, orders, *order_cols)
+    units = (lines.groupBy("good_id", key, month_start("ordered_ts").alias("_month"))
+             .agg(F.sum("quantity").alias("units"))
+             .withColumn("_year", order_year("_month")))
+    prices = t.broadcast(t.prices.select("good_id", order_year("date_start").alias("_year"),
                                          "price"), "prices")
-    priced = units.join(prices, ["good_id", "year"])
-    return priced.select(*group_cols, "month",
-                         (F.col("units").cast("decimal(20,0)") * F.col("price")).alias("rev"))
+    priced = units.join(prices, ["good_id", "_year"])
+    rev = (F.col("units").cast("decimal(20,0)") * F.col("price")).alias("rev")
+    return (priced.select(key, "_month", rev)
+            .groupBy(key, "_month").agg(money_sum(F.col("rev")).alias("revenue"))
+            .select(F.date_format("_month", "yyyy-MM").alias("month"), key, "revenue"))
+
+
+def orders_with_client_type(t: SalesTables, default_type: str = DEFAULT_CLIENT_TYPE) -> DataFrame:
+    """Orders with the buyer's stored client type, or ``default_type`` when the
+    buyer is missing, unknown or has no type.
+
+    The buyer map is broadcast when its size check passes. Otherwise this is
+    a shuffle join on ``client_id`` whose hot key (one buyer may hold a third
+    of the orders) sits on the orders side only, where adaptive execution
+    splits the oversized partition across tasks.
+    """
+    buyers = t.broadcast(t.buyers.select(F.col("id").alias("client_id"), "client_type"), "buyers")
+    return t.wood_orders.select("id", "ordered_ts", "client_id").join(buyers, "client_id", "left") \
+        .select("id", "ordered_ts",
+                with_default(F.col("client_type"), default_type).alias("client_type"))
 
 
 def monthly_revenue(t: SalesTables, length_over=10,
@@ -75,16 +99,15 @@ def monthly_revenue(t: SalesTables, length_over=10,
     The client type is the buyer's as stored, or ``default_type`` when the
     buyer is missing, unknown or has no type.
     """
-    per_buyer = sum_revenue(priced_units(t, length_over, ["client_id"]), ["client_id", "month"])
-    typed = with_client_type(per_buyer, t.buyers).withColumn(
-        "client_type", with_default(F.col("client_type"), default_type))
-    return sum_revenue(typed, ["month", "client_type"], value="revenue").orderBy(*report_order())
+    orders = orders_with_client_type(t, default_type)
+    return priced_units(t, length_over, orders, "client_type").select(
+        "month", "client_type", "revenue").orderBy(*report_order())
 
 
 def monthly_revenue_by_wood_type(t: SalesTables, length_over=10) -> DataFrame:
     """The same revenue split by material id instead of client type."""
-    return sum_revenue(priced_units(t, length_over, ["wood_type_id"]),
-                       ["month", "wood_type_id"]).select("month", "wood_type_id", "revenue")
+    return priced_units(t, length_over, t.wood_orders, "wood_type_id").select(
+        "month", "wood_type_id", "revenue")
 
 
 def revenue_lines(t: SalesTables, default_type: str = DEFAULT_CLIENT_TYPE) -> DataFrame:

@@ -1,0 +1,84 @@
+"""Parquet footer metadata (schema and row count) without a Spark job.
+
+Spark infers a Parquet schema with a small job per table. For tables on a
+file system the driver can open directly, the footers are read here instead:
+a metadata-only read of each file's last bytes. Other locations (object
+stores, HDFS) return None and callers fall back to Spark.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql.types import (BooleanType, DataType, DateType, DecimalType, DoubleType,
+                               FloatType, IntegerType, LongType, ShortType, StringType,
+                               TimestampNTZType, TimestampType, ByteType, BinaryType)
+
+
+def _local_path(path: str) -> str | None:
+    if path.startswith("file:"):
+        path = path[len("file:"):]
+        while path.startswith("//"):
+            path = path[1:]
+    elif "://" in path:
+        return None
+    return path if os.path.exists(path) else None
+
+
+def _files(path: str) -> list[str]:
+    if os.path.isfile(path):
+        return [path]
+    out = []
+    for root, dirs, files in os.walk(path):
+        dirs[:] = [d for d in dirs if not d.startswith(("_", "."))]
+        out += [os.path.join(root, f) for f in files
+                if not f.startswith(("_", ".")) and f.endswith(".parquet")]
+    return sorted(out)
+
+
+def _spark_type(t) -> DataType | None:
+    import pyarrow as pa
+    if pa.types.is_int64(t):
+        return LongType()
+    if pa.types.is_int32(t):
+        return IntegerType()
+    if pa.types.is_int16(t):
+        return ShortType()
+    if pa.types.is_int8(t):
+        return ByteType()
+    if pa.types.is_boolean(t):
+        return BooleanType()
+    if pa.types.is_float64(t):
+        return DoubleType()
+    if pa.types.is_float32(t):
+        return FloatType()
+    if pa.types.is_string(t) or pa.types.is_large_string(t):
+        return StringType()
+    if pa.types.is_binary(t) or pa.types.is_large_binary(t):
+        return BinaryType()
+    if pa.types.is_date32(t):
+        return DateType()
+    if pa.types.is_decimal(t):
+        return DecimalType(t.precision, t.scale)
+    if pa.types.is_timestamp(t):
+        return TimestampNTZType() if t.tz is None else TimestampType()
+    return None
+
+
+def footer_info(path: str) -> tuple[dict[str, DataType | None], int] | None:
+    """Column types and total row count of the Parquet table at ``path``,
+    or None when the path is not on a local file system or has no files."""
+    try:
+        import pyarrow.parquet as pq
+    except ImportError:
+        return None
+    local = _local_path(path)
+    if local is None:
+        return None
+    files = _files(local)
+    if not files:
+        return None
+    first = pq.ParquetFile(files[0])
+    schema = first.schema_arrow
+    rows = first.metadata.num_rows + sum(pq.ParquetFile(f).metadata.num_rows for f in files[1:])
+    return {f.name: _spark_type(f.type) for f in schema}, rows

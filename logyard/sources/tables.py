@@ -7,13 +7,12 @@ the Parquet scan, so a job that needs two columns reads two columns.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logyard.schemas import SALES_SCHEMAS
+from logyard.sources.footers import footer_info
 
 
 class SchemaMismatch(ValueError):
@@ -24,28 +23,34 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def check_stored_schema(stored: StructType, declared: StructType, where: str) -> None:
+def check_stored_types(stored: dict, declared: StructType, where: str) -> None:
     """Raise when a declared column is missing or stored with another type."""
-    stored_types = {f.name: f.dataType for f in stored.fields}
     for f in declared.fields:
-        if f.name not in stored_types:
+        if f.name not in stored:
             raise SchemaMismatch(f"{where}: column {f.name} is missing")
-        if stored_types[f.name] != f.dataType:
+        if stored[f.name] != f.dataType:
+            found = stored[f.name].simpleString() if stored[f.name] is not None else "an unknown type"
             raise SchemaMismatch(
-                f"{where}: column {f.name} is stored as {stored_types[f.name].simpleString()}, "
+                f"{where}: column {f.name} is stored as {found}, "
                 f"declared {f.dataType.simpleString()}")
 
 
 def read_declared(spark: SparkSession, path: str, schema: StructType,
                   verify: bool = True) -> DataFrame:
-    """Read Parquet at ``path`` with ``schema`` instead of inferring it.
+    """Read Parquet at ``path`` as the declared ``schema``.
 
-    With ``verify`` the stored footer schema is compared first (a metadata-only
-    read), so a type change in the export fails here instead of being widened
-    or nulled silently by the reader.
+    With ``verify`` the stored footer schema is compared with the declared one
+    first, so a type change in the export fails here instead of being widened
+    or nulled silently by the reader. Footers on a local file system are read
+    directly; elsewhere Spark infers the stored schema (a small job).
     """
     if verify:
-        check_stored_schema(spark.read.parquet(path).schema, schema, path)
+        info = footer_info(path)
+        if info is None:
+            stored = spark.read.parquet(path)
+            check_stored_types({f.name: f.dataType for f in stored.schema.fields}, schema, path)
+            return stored.select(*[f.name for f in schema.fields])
+        check_stored_types(info[0], schema, path)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -54,48 +59,80 @@ def read_table(spark: SparkSession, folder: str, name: str, verify: bool = True)
     return read_declared(spark, table_path(folder, name), SALES_SCHEMAS[name], verify)
 
 
-# Largest row count for which a catalogue-sized table is broadcast to every
-# task. Above it, joins fall back to a shuffle join chosen by the planner.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest row count for which a catalogue-sized table (or the buyer map) is
+# broadcast to every task: narrow projections of such tables stay within tens
+# of megabytes. Above it, joins fall back to a shuffle join.
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
+def row_count_at_most(df: DataFrame, max_rows: int, path: str | None = None) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows per partition and stops, so
-    it is cheap for the small side it is meant for; a side that is too large
-    is returned as it is and joined by shuffle.
+    The stored row count from the Parquet footers answers without a job when
+    the table's ``path`` is given and readable; otherwise a job reads at most
+    ``max_rows + 1`` rows per partition and stops.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    info = footer_info(path) if path else None
+    if info is not None:
+        return info[1] <= max_rows
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows;
+    a side that is too large is returned as it is and joined by shuffle."""
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
 
 
-@dataclass
 class SalesTables:
     """The six tables of the yard's sales database, as lazy DataFrames.
 
+    Tables are given as DataFrames or as functions returning one; a function
+    runs on first use, so a job reads (and checks) only the tables it needs.
+
     ``broadcast(df, *names)`` hints a map-side (broadcast) join for a side
-    derived only from the named dimension tables, after checking each one's
-    size once per instance. ``wood_types`` is a fixed list of materials (a
-    dozen rows by design); ``goods`` and ``prices`` are catalogue-sized and are
-    checked; the growing tables are never broadcast.
+    derived only from the named tables, after checking each one's size once
+    per instance. ``wood_types`` is a fixed list of materials (a dozen rows by
+    design). ``goods`` and ``prices`` are catalogue-sized and are checked, and
+    so is ``buyers``, which grows with the data and is broadcast only while it
+    passes. The orders and lines are never broadcast.
     """
 
-    wood_orders: DataFrame
-    order_contents: DataFrame
-    goods: DataFrame
-    wood_types: DataFrame
-    buyers: DataFrame
-    prices: DataFrame
-    _bounded: dict = field(default_factory=dict, repr=False)
+    NAMES = tuple(SALES_SCHEMAS)
+    CHECKED = ("goods", "prices", "buyers")
+
+    def __init__(self, paths: dict[str, str] | None = None, **tables):
+        missing = set(self.NAMES) - set(tables)
+        if missing:
+            raise ValueError(f"missing tables: {sorted(missing)}")
+        self._sources = tables
+        self._frames: dict[str, DataFrame] = {}
+        self._bounded: dict[str, bool] = {}
+        self._paths = paths or {}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in SalesTables.NAMES:
+            frames = self.__dict__["_frames"]
+            if name not in frames:
+                src = self.__dict__["_sources"][name]
+                frames[name] = src() if callable(src) else src
+            return frames[name]
+        raise AttributeError(name)
+
+    def replace(self, **tables) -> "SalesTables":
+        """The same tables with some replaced (for example, a subset of orders)."""
+        sources = {n: self._frames.get(n, self._sources[n]) for n in self.NAMES}
+        sources.update(tables)
+        paths = {n: p for n, p in self._paths.items() if n not in tables}
+        return SalesTables(paths, **sources)
 
     def is_small(self, name: str) -> bool:
         if name not in self._bounded:
             if name == "wood_types":
                 self._bounded[name] = True
-            elif name in ("goods", "prices"):
-                df = getattr(self, name)
-                self._bounded[name] = df.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+            elif name in self.CHECKED:
+                self._bounded[name] = row_count_at_most(
+                    getattr(self, name), BROADCAST_ROW_LIMIT, self._paths.get(name))
             else:
                 self._bounded[name] = False
         return self._bounded[name]
@@ -105,8 +142,11 @@ class SalesTables:
 
 
 def load_sales_tables(spark: SparkSession, folder: str, verify: bool = True) -> SalesTables:
-    """Load the six sales tables from ``folder`` with declared schemas."""
-    return SalesTables(**{name: read_table(spark, folder, name, verify) for name in SALES_SCHEMAS})
+    """The six sales tables in ``folder``, read lazily with declared schemas."""
+    def loader(name: str):
+        return lambda: read_table(spark, folder, name, verify)
+    paths = {name: table_path(folder, name) for name in SALES_SCHEMAS}
+    return SalesTables(paths, **{name: loader(name) for name in SALES_SCHEMAS})
 
 
 # The order lines as stored.
