@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 
 def approx_distinct(df: DataFrame, keys: Sequence, col: str, name: str,
-                    rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``col`` values per key.
+                    lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct ``col`` values per key.
 
-    ``rsd`` is the relative standard deviation; 0.01 keeps every group within
-    a few percent while a group's sketch stays a few kilobytes.
+    Uses Spark's DataSketches HLL aggregate: the partial state is one compact
+    binary sketch per key and task (2^``lg_k`` four-bit registers), merged
+    after the shuffle. ``lg_k`` = 14 gives a relative standard error near
+    0.8%, so every group stays well within a few percent.
     """
-    return df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).cast("bigint").alias(name))
+    est = F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+    return df.groupBy(*keys).agg(est.cast("bigint").alias(name))
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence, col: str,

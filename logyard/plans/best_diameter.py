@@ -24,10 +24,21 @@ def _rank_order() -> list:
     return [F.col("n_items").desc_nulls_first(), F.col("diameter").asc_nulls_last()]
 
 
-def _size_totals(t: SalesTables, per_good: DataFrame, keys: list[str]) -> DataFrame:
-    goods = t.broadcast(t.goods.select(F.col("id").alias("good_id"),
-                                       F.col("length_m").alias("length"),
-                                       F.col("diameter_cm").alias("diameter")), "goods")
+def _size_totals(t: SalesTables, lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Units per ``keys`` + (length, diameter) of lines with a known product.
+
+    With a catalogue that passes its size check, each line probes the
+    broadcast catalogue and the lines aggregate straight to the size groups.
+    Otherwise units are first summed per product (map-side combined) and only
+    those sums meet the catalogue in a shuffle join.
+    """
+    goods = t.goods.select(F.col("id").alias("good_id"), F.col("length_m").alias("length"),
+                           F.col("diameter_cm").alias("diameter"))
+    if t.is_small("goods"):
+        sized = lines.join(F.broadcast(goods), "good_id")
+        return (sized.groupBy(*keys, "length", "diameter")
+                .agg(F.sum("quantity").cast("bigint").alias("n_items")))
+    per_good = lines.groupBy(*keys, "good_id").agg(F.sum("quantity").alias("n_items"))
     return (per_good.join(goods, "good_id")
             .groupBy(*keys, "length", "diameter")
             .agg(F.sum("n_items").cast("bigint").alias("n_items")))
@@ -37,8 +48,7 @@ def unit_totals_by_size(t: SalesTables, year: int = 2018) -> DataFrame:
     """Units per (length, diameter) among lines of orders placed in ``year``."""
     orders = t.wood_orders.where(in_year("ordered_ts", year))
     lines = with_orders(t.order_contents.select("order_id", "good_id", "quantity"), orders)
-    per_good = lines.groupBy("good_id").agg(F.sum("quantity").alias("n_items"))
-    return _size_totals(t, per_good, [])
+    return _size_totals(t, lines, [])
 
 
 def ranked_sizes(t: SalesTables, year: int = 2018) -> DataFrame:
@@ -69,8 +79,7 @@ def best_diameter_every_year(t: SalesTables) -> DataFrame:
     orders = t.wood_orders.where(F.col("ordered_ts").isNotNull()).withColumn(
         "year", order_year("ordered_ts"))
     lines = with_orders(t.order_contents.select("order_id", "good_id", "quantity"), orders, "year")
-    per_good = lines.groupBy("year", "good_id").agg(F.sum("quantity").alias("n_items"))
-    ranked = rank_within(_size_totals(t, per_good, ["year"]), ["year", "length"], _rank_order())
+    ranked = rank_within(_size_totals(t, lines, ["year"]), ["year", "length"], _rank_order())
     return (ranked.where(F.col("rk") == 1)
             .select(F.col("year").cast("int"), F.col("length").alias("length_m"),
                     F.col("diameter").alias("diameter_cm"), "n_items",

@@ -11,11 +11,11 @@ from logyard.operators.sketches import approx_distinct, approx_quantiles, freque
 from logyard.sources.tables import SalesTables
 
 
-def distinct_buyers_per_month(t: SalesTables, rsd: float = 0.01) -> DataFrame:
+def distinct_buyers_per_month(t: SalesTables, lg_k: int = 14) -> DataFrame:
     """Estimated distinct buyer ids per month (unknown buyer ids count too)."""
     orders = t.wood_orders.where(F.col("ordered_ts").isNotNull() & F.col("client_id").isNotNull())
     return approx_distinct(orders.withColumn("month", month_label("ordered_ts")), ["month"],
-                           "client_id", "n_buyers", rsd)
+                           "client_id", "n_buyers", lg_k)
 
 
 def quantity_percentiles(t: SalesTables, accuracy: int = 10_000) -> DataFrame:
