@@ -319,3 +319,8 @@ def forecast_weekly_units(spark: SparkSession, folder: str) -> DataFrame:
 
 def infer_missing_client_type(spark: SparkSession, folder: str) -> DataFrame:
     return seg.predict_missing_segments(_t(spark, folder))
+
+
+def monthly_revenue_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """The revenue report with client-type spellings folded onto segments."""
+    return mr.monthly_revenue_by_segment(_t(spark, folder))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from logyard.functions import (MONEY, line_revenue, month_label, month_start, money_sum,
                                order_year, with_default)
+from logyard.functions.text import folded
 from logyard.operators.joins import goods_of_known_type, price_pairs, with_client_type, with_orders
 from logyard.operators.reshape import pivot_series
 from logyard.operators.windows import running_total
@@ -104,6 +105,23 @@ def monthly_revenue(t: SalesTables, length_over=10,
         "month", "client_type", "revenue").orderBy(*report_order())
 
 
+def segment_of(client_type, default_type: str = DEFAULT_CLIENT_TYPE):
+    """A stored client type folded onto a segment: white space (the no-break
+    space included) trimmed and case folded; NULL becomes ``default_type``."""
+    return F.coalesce(folded(client_type), F.lit(default_type))
+
+
+def monthly_revenue_by_segment(t: SalesTables, length_over=10,
+                               default_type: str = DEFAULT_CLIENT_TYPE) -> DataFrame:
+    """The revenue report with client-type spellings folded together
+    ('Retail', 'retail ' and 'retail' are one segment), so that a month has
+    one row per segment instead of one per spelling."""
+    orders = orders_with_client_type(t, default_type).withColumn(
+        "client_type", segment_of(F.col("client_type"), default_type))
+    return priced_units(t, length_over, orders, "client_type").select(
+        "month", "client_type", "revenue").orderBy(*report_order())
+
+
 def monthly_revenue_by_wood_type(t: SalesTables, length_over=10) -> DataFrame:
     """The same revenue split by material id instead of client type."""
     return priced_units(t, length_over, t.wood_orders, "wood_type_id").select(
@@ -209,6 +227,11 @@ WHERE (wt.for_ships OR wt.for_houses) AND g.length_m > 10
 GROUP BY 1, 2
 """
 
+# The report with client types trimmed and case folded.
+MONTHLY_REVENUE_BY_SEGMENT_SQL = MONTHLY_REVENUE_SQL.replace(
+    "COALESCE(b.client_type, 'retail')",
+    "COALESCE(lower(regexp_replace(b.client_type, '^[\\s\u00a0]+|[\\s\u00a0]+$', '', 'g')), 'retail')")
+
 # The report pivoted to one column per client type.
 REVENUE_PIVOT_SQL = """
 WITH r AS (""" + MONTHLY_REVENUE_SQL.replace(
