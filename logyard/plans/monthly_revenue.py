@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from logyard.functions import (MONEY, line_revenue, month_label, month_start, money_sum,
                                order_year, with_default)
 from logyard.functions.text import folded
-from logyard.operators.joins import goods_of_known_type, price_pairs, with_client_type, with_orders
+from logyard.operators.joins import goods_of_known_type, price_pairs, with_orders
 from logyard.operators.reshape import pivot_series
 from logyard.operators.windows import running_total
 from logyard.sources.tables import SalesTables
@@ -131,18 +131,18 @@ def monthly_revenue_by_wood_type(t: SalesTables, length_over=10) -> DataFrame:
 def revenue_lines(t: SalesTables, default_type: str = DEFAULT_CLIENT_TYPE) -> DataFrame:
     """The report's per-line relation before the length filter and grouping:
     one row per kept (line, price) pair with client type, month, length and
-    line revenue."""
+    line revenue. The client type is attached to the orders (through the
+    checked buyer map), so the lines meet only the orders in a shuffle."""
     typed = t.broadcast(
         goods_of_known_type(t.goods, t.wood_types, "for_ships", "for_houses")
         .where(F.col("for_ships") | F.col("for_houses"))
         .select(F.col("id").alias("good_id"), "length_m"), "goods", "wood_types")
     lines = t.order_contents.select("order_id", "good_id", "quantity").join(typed, "good_id")
-    lines = with_orders(lines, t.wood_orders, "client_id", "ordered_ts")
+    lines = with_orders(lines, orders_with_client_type(t, default_type), "client_type",
+                        "ordered_ts")
     pairs = price_pairs(lines, t.broadcast(t.prices, "prices"))
-    with_type = with_client_type(pairs, t.buyers)
-    return with_type.select(
-        with_default(F.col("client_type"), default_type).alias("client_type"),
-        month_label("ordered_ts").alias("month"), "length_m",
+    return pairs.select(
+        "client_type", month_label("ordered_ts").alias("month"), "length_m",
         line_revenue(F.col("quantity"), F.col("price")).alias("rev"))
 
 

@@ -65,7 +65,8 @@ def lines_with_known_keys(t: SalesTables) -> DataFrame:
 
 def orders_with_client_type(t: SalesTables) -> DataFrame:
     """Every order with its buyer's stored client type (NULL when unknown)."""
-    return with_client_type(t.wood_orders.select("id", "client_id"), t.buyers).select(
+    buyers = t.broadcast(t.buyers, "buyers")
+    return with_client_type(t.wood_orders.select("id", "client_id"), buyers).select(
         "id", "client_id", "client_type")
 
 
