@@ -20,7 +20,8 @@ from logyard.plans import refresh as rf
 from logyard.plans import revenue as rv
 from logyard.plans import segments as seg
 from logyard.plans import weekly_units as wu
-from logyard.session import fresh_folder
+from logyard.session import fresh_folder, report_folder
+from logyard.sources.sinks import load_table, save_ordered_report
 from logyard.streaming import reports as st
 from logyard.sources.tables import load_sales_tables, read_table
 
@@ -31,19 +32,29 @@ def _t(spark: SparkSession, folder: str):
 
 # --- the three reports -------------------------------------------------------
 
+def _saved_report(spark: SparkSession, folder: str, name: str, report: DataFrame) -> DataFrame:
+    """Save ``report`` to its stable folder (replacing the last run) and return
+    the rows as read back, in report order."""
+    path = report_folder(spark, folder, name)
+    save_ordered_report(report, path)
+    return load_table(spark, path, report.schema)
+
+
 def report_best_diameter(spark: SparkSession, folder: str) -> DataFrame:
-    """Best-selling diameter per log length in 2018, as a labelled report."""
-    return bd.best_diameter(_t(spark, folder), 2018)
+    """Best-selling diameter per log length in 2018, saved as a labelled report table."""
+    return _saved_report(spark, folder, "report_best_diameter",
+                         bd.best_diameter(_t(spark, folder), 2018))
 
 
 def report_weekly_units(spark: SparkSession, folder: str) -> DataFrame:
-    """Units per week of summer 2017, empty weeks as 0, with weekly change."""
-    return wu.weekly_units(_t(spark, folder))
+    """Units per week of summer 2017 (empty weeks 0) with weekly change, saved as a table."""
+    return _saved_report(spark, folder, "report_weekly_units", wu.weekly_units(_t(spark, folder)))
 
 
 def report_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue by month and client type of long ship- or house-grade logs."""
-    return mr.monthly_revenue(_t(spark, folder))
+    """Revenue by month and client type of long ship- or house-grade logs, saved as a table."""
+    return _saved_report(spark, folder, "report_monthly_revenue",
+                         mr.monthly_revenue(_t(spark, folder)))
 
 
 # --- report variants and derived reports -------------------------------------

@@ -7,6 +7,7 @@ cluster), never under a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -57,3 +58,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/logyard/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def report_folder(spark: SparkSession, source: str, name: str) -> str:
+    """The stable folder where a report computed from ``source`` is saved:
+    rerunning the report replaces it."""
+    key = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/logyard/reports/{key}/{name}"

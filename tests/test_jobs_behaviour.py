@@ -143,3 +143,11 @@ def test_edge_fixture_month_labels_use_calendar_year(spark):
     t = edge_tables(spark)
     months = {r[0] for r in monthly_revenue(t).collect()}
     assert "2018-12" in months
+
+
+def test_report_jobs_save_and_replace(spark, sf0001):
+    first = [tuple(r) for r in jobs.report_weekly_units(spark, sf0001).collect()]
+    second = [tuple(r) for r in jobs.report_weekly_units(spark, sf0001).collect()]
+    assert first == second and len(first) == 14
+    best = [tuple(r) for r in jobs.report_best_diameter(spark, sf0001).collect()]
+    assert best == [tuple(r) for r in jobs.report_best_diameter(spark, sf0001).collect()]

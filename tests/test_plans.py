@@ -9,6 +9,10 @@ import io
 import pytest
 
 from logyard import jobs
+from logyard.plans.best_diameter import best_diameter
+from logyard.plans.monthly_revenue import monthly_revenue
+from logyard.plans.weekly_units import weekly_units
+from logyard.sources.tables import load_sales_tables
 
 
 def plan_of(df) -> str:
@@ -18,15 +22,19 @@ def plan_of(df) -> str:
     return out.getvalue()
 
 
-REPORTS = ["report_best_diameter", "report_weekly_units", "report_monthly_revenue",
-           "derived_table", "top1_per_group", "backdated_orders", "client_type_variants",
+REPORT_PLANS = {"best_diameter": best_diameter, "weekly_units": weekly_units,
+                "monthly_revenue": monthly_revenue}
+REPORTS = ["derived_table", "top1_per_group", "backdated_orders", "client_type_variants",
            "weekly_units_by_wood_type", "buyer_yearly_revenue", "validate_order_lines",
            "agg_sum_zero_fill", "best_diameter_every_year", "lines_without_price"]
 
 
-@pytest.mark.parametrize("name", REPORTS)
+@pytest.mark.parametrize("name", REPORTS + sorted(REPORT_PLANS))
 def test_no_python_rows_or_cartesian_products(spark, sf0001, name):
-    df = jobs.__dict__[name](spark, sf0001)
+    if name in REPORT_PLANS:
+        df = REPORT_PLANS[name](load_sales_tables(spark, sf0001))
+    else:
+        df = getattr(jobs, name)(spark, sf0001)
     plan = plan_of(df)
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                 "BroadcastNestedLoopJoin"):
@@ -34,20 +42,20 @@ def test_no_python_rows_or_cartesian_products(spark, sf0001, name):
 
 
 def test_year_filter_reaches_the_scan(spark, sf0001):
-    plan = plan_of(jobs.report_best_diameter(spark, sf0001))
+    plan = plan_of(best_diameter(load_sales_tables(spark, sf0001), 2018))
     assert "GreaterThanOrEqual(ordered_ts,2018-01-01T00:00)" in plan
     assert "LessThan(ordered_ts,2019-01-01T00:00)" in plan
     assert "ReadSchema: struct<id:bigint,ordered_ts:timestamp_ntz>" in plan
 
 
 def test_calendar_bounds_reach_the_scan(spark, sf0001):
-    plan = plan_of(jobs.report_weekly_units(spark, sf0001))
+    plan = plan_of(weekly_units(load_sales_tables(spark, sf0001)))
     assert "GreaterThanOrEqual(ordered_ts,2017-05-29T00:00)" in plan
     assert "LessThan(ordered_ts,2017-09-04T00:00)" in plan
 
 
 def test_revenue_filters_reach_the_catalogue_scan(spark, sf0001):
-    plan = plan_of(jobs.report_monthly_revenue(spark, sf0001))
+    plan = plan_of(monthly_revenue(load_sales_tables(spark, sf0001)))
     assert "GreaterThan(length_m,10.00)" in plan
     assert "Or(EqualTo(for_ships,true),EqualTo(for_houses,true))" in plan
     assert "comment" not in plan and "title" not in plan
