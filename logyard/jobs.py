@@ -60,6 +60,7 @@ def report_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 # --- report variants and derived reports -------------------------------------
 
 def best_diameter_every_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The best-diameter report for every calendar year with sales."""
     return bd.best_diameter_every_year(_t(spark, folder))
 
 
@@ -69,72 +70,89 @@ def cte_chain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def result_row_ordinal(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2018 best-diameter report with row numbers from 0 in report order."""
     return bd.best_diameter_with_ordinal(_t(spark, folder), 2018)
 
 
 def join_right_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit totals on the summer-2017 week calendar, NULL for weeks without sales."""
     return wu.weekly_totals_on_calendar(_t(spark, folder))
 
 
 def weekly_order_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct orders per week of summer 2017, empty weeks as 0."""
     return wu.weekly_order_count(_t(spark, folder))
 
 
 def weekly_units_by_wood_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per wood type and week of summer 2017 with each type's weekly change."""
     return wu.weekly_units_by_wood_type(_t(spark, folder))
 
 
 def agg_sum_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per calendar week over every week with sales."""
     return wu.weekly_units_all_time(_t(spark, folder))
 
 
 def daily_units_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Units on every day of 2016-2019, days without sales as 0."""
     return wu.daily_units(_t(spark, folder))
 
 
 def derived_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The revenue report's per-(line, price) relation before the length filter."""
     return mr.revenue_lines(_t(spark, folder))
 
 
 def monthly_revenue_by_wood_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue of long ship- or house-grade logs by wood type."""
     return mr.monthly_revenue_by_wood_type(_t(spark, folder))
 
 
 def pivot_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly revenue report with one column per client type."""
     return mr.revenue_pivot(mr.monthly_revenue(_t(spark, folder)))
 
 
 def monthly_revenue_yoy(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly revenue report next to the same month a year earlier."""
     return mr.revenue_year_over_year(mr.monthly_revenue(_t(spark, folder)))
 
 
 def revenue_running_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-to-date revenue per client type, month by month."""
     return mr.revenue_year_to_date(mr.monthly_revenue(_t(spark, folder)))
 
 
 def client_type_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each client type's share of its month's revenue."""
     return mr.revenue_share(mr.monthly_revenue(_t(spark, folder)))
 
 
 # --- pricing and revenue rollups ---------------------------------------------
 
 def join_price_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order line paired with each price of its product in the order's year."""
     return rv.priced_lines(_t(spark, folder))
 
 
 def fn_arithmetic(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue of every (line, same-year price) pair."""
     return rv.line_revenues(_t(spark, folder))
 
 
 def agg_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact revenue per product and calendar year."""
     return rv.revenue_by_good_and_year(_t(spark, folder))
 
 
 def buyer_yearly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact revenue per registered buyer and calendar year."""
     return rv.revenue_by_buyer_and_year(_t(spark, folder))
 
 
 def top_goods_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products with the highest all-time revenue."""
     return rv.top_goods_by_revenue(_t(spark, folder), 10)
 
 
@@ -146,94 +164,117 @@ def scan_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def project_alias(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue columns under the names the reports use."""
     return rel.catalogue_columns(_t(spark, folder))
 
 
 def filter_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders placed in 2018."""
     return rel.orders_in_year(_t(spark, folder), 2018)
 
 
 def filter_any_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Wood types fit for ships or houses."""
     return rel.ship_or_house_grade(_t(spark, folder))
 
 
 def filter_compare(spark: SparkSession, folder: str) -> DataFrame:
+    """Products longer than 10 m."""
     return rel.goods_longer_than(_t(spark, folder), 10)
 
 
 def join_inner(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines with their order's buyer and time."""
     return rel.lines_with_orders(_t(spark, folder))
 
 
 def join_dimension_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines with product and wood-type attributes."""
     return rel.lines_with_goods_and_types(_t(spark, folder))
 
 
 def join_existence(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines whose order, product and wood type all exist."""
     return rel.lines_with_known_keys(_t(spark, folder))
 
 
 def join_left_outer(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order with its buyer's stored client type."""
     return rel.orders_with_client_type(_t(spark, folder))
 
 
 def agg_sum_by_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time units per log length and diameter."""
     return rel.units_by_size(_t(spark, folder))
 
 
 def agg_sum_zero_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time units per wood type, 0 for types without sales."""
     return rel.units_by_wood_type(_t(spark, folder))
 
 
 def window_row_number(spark: SparkSession, folder: str) -> DataFrame:
+    """Products ranked within their wood type by all-time units."""
     return rel.goods_ranked_in_type(_t(spark, folder))
 
 
 def window_lag_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per month with the change from the previous month with sales."""
     return rel.monthly_units_with_delta(_t(spark, folder))
 
 
 def top1_per_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Each buyer's largest order by units."""
     return rel.largest_order_per_buyer(_t(spark, folder))
 
 
 def sort_ascending(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue ordered by length, then diameter."""
     return rel.catalogue_by_size(_t(spark, folder))
 
 
 def sort_mixed(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per month and wood type, best-selling type first within a month."""
     return rel.monthly_units_by_wood_type(_t(spark, folder))
 
 
 def fn_extract_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar year of every order."""
     return rel.order_years(_t(spark, folder))
 
 
 def fn_trunc_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Monday of the week of every order."""
     return rel.order_weeks(_t(spark, folder))
 
 
 def fn_trunc_month(spark: SparkSession, folder: str) -> DataFrame:
+    """First day of the month of every order."""
     return rel.order_month_starts(_t(spark, folder))
 
 
 def fn_format_month(spark: SparkSession, folder: str) -> DataFrame:
+    """'yyyy-MM' label of every order."""
     return rel.order_month_labels(_t(spark, folder))
 
 
 def fn_cast_temporal(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar date of every order."""
     return rel.order_dates(_t(spark, folder))
 
 
 def fn_cast_int(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product's length rounded to whole metres."""
     return rel.goods_whole_lengths(_t(spark, folder))
 
 
 def fn_concat_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product's size label, such as '11 m 35 cm'."""
     return rel.goods_size_labels(_t(spark, folder))
 
 
 def fn_coalesce(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order's client type, 'retail' when the buyer or type is missing."""
     return rel.orders_client_type_or_default(_t(spark, folder), "retail")
 
 
@@ -246,22 +287,27 @@ def validate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lines_without_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines the revenue report drops for want of a price in the order's year."""
     return dq.unpriced_lines(_t(spark, folder))
 
 
 def duplicate_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Products with more than one price row in a calendar year."""
     return dq.repeated_prices(_t(spark, folder))
 
 
 def backdated_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders timed more than a day before the order entered just before them."""
     return dq.backdated_orders(_t(spark, folder))
 
 
 def client_type_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored client-type spelling with its buyer and order counts."""
     return dq.client_type_spellings(_t(spark, folder))
 
 
 def orders_without_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that have no order line."""
     return dq.orders_without_lines(_t(spark, folder))
 
 
@@ -313,22 +359,27 @@ def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 # --- estimates, forecasts and segments ---------------------------------------
 
 def approx_distinct_buyers_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buyers ordering in each month."""
     return est.distinct_buyers_per_month(_t(spark, folder))
 
 
 def approx_quantity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of line quantity per wood type."""
     return est.quantity_percentiles(_t(spark, folder))
 
 
 def approx_top_goods(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 products on the most order lines, with their line counts."""
     return est.most_frequent_goods(_t(spark, folder), 20)
 
 
 def forecast_weekly_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast units for the 12 weeks after the last week with sales."""
     return fc.forecast_weekly_units(_t(spark, folder))
 
 
 def infer_missing_client_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted segment of buyers without a client type, and of held-out buyers."""
     return seg.predict_missing_segments(_t(spark, folder))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logyard.functions import order_year
 from logyard.operators.joins import goods_of_known_type, with_orders
+from logyard.sources.footers import footer_info
 from logyard.sources.tables import SalesTables
 
 # Reasons a line cannot count, in the order they are checked.
@@ -82,6 +83,21 @@ def repeated_prices(t: SalesTables) -> DataFrame:
 
 _DAY_US = 86_400_000_000
 
+# Orders per id range of the backdating check: a range is sorted in one task.
+ORDERS_PER_RANGE = 2_000_000
+
+
+def _range_count(t: SalesTables) -> int:
+    """Id ranges for the backdating check: the shuffle partition count, or more
+    when the stored row count says ranges would exceed ``ORDERS_PER_RANGE``."""
+    spark = t.wood_orders.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = t.path_of("wood_orders")
+    info = footer_info(path) if path else None
+    if info is not None:
+        n = max(n, -(-info[1] // ORDERS_PER_RANGE))
+    return n
+
 
 def backdated_orders(t: SalesTables, n_ranges: int | None = None) -> DataFrame:
     """Orders whose time lies more than a day before that of the order entered
@@ -93,8 +109,7 @@ def backdated_orders(t: SalesTables, n_ranges: int | None = None) -> DataFrame:
     first order of each range takes the last order of the nearest non-empty
     range before it, looked up in a table with one row per range.
     """
-    spark = t.wood_orders.sparkSession
-    n = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = n_ranges or _range_count(t)
     orders = t.wood_orders.where(F.col("ordered_ts").isNotNull()).select("id", "ordered_ts")
     ranged = orders.repartitionByRange(n, "id").withColumn("_range", F.spark_partition_id())
     w = Window.partitionBy("_range").orderBy("id")

@@ -47,10 +47,10 @@ def read_declared(spark: SparkSession, path: str, schema: StructType,
     if verify:
         info = footer_info(path)
         if info is None:
-            stored = spark.read.parquet(path)
-            check_stored_types({f.name: f.dataType for f in stored.schema.fields}, schema, path)
-            return stored.select(*[f.name for f in schema.fields])
-        check_stored_types(info[0], schema, path)
+            stored = spark.read.parquet(path).schema
+            check_stored_types({f.name: f.dataType for f in stored.fields}, schema, path)
+        else:
+            check_stored_types(info[0], schema, path)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -126,6 +126,10 @@ class SalesTables:
         paths = {n: p for n, p in self._paths.items() if n not in tables}
         return SalesTables(paths, **sources)
 
+    def path_of(self, name: str) -> str | None:
+        """Where the table is stored, when it was loaded from a folder unchanged."""
+        return self._paths.get(name)
+
     def is_small(self, name: str) -> bool:
         if name not in self._bounded:
             if name == "wood_types":

@@ -44,7 +44,10 @@ class UpsertTable:
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/data/version={version}")
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        """Replace the rows of the changed keys (and add new keys) as version ``batch_id``."""
+        """Replace the rows of the changed keys (and add new keys) as version
+        ``batch_id``; a micro-batch that changed nothing writes no version."""
+        if changed.isEmpty():
+            return
         previous = self.latest_version(below=batch_id)
         cols = [f.name for f in self.spark.createDataFrame([], self.schema).schema.fields]
         changed = changed.select(*cols)
