@@ -386,3 +386,8 @@ def infer_missing_client_type(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_revenue_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """The revenue report with client-type spellings folded onto segments."""
     return mr.monthly_revenue_by_segment(_t(spark, folder))
+
+
+def best_diameter_two_years(spark: SparkSession, folder: str) -> DataFrame:
+    """The best-diameter report with units summed over 2017 and 2018."""
+    return bd.best_diameter_over_years(_t(spark, folder), 2017, 2018)

@@ -10,10 +10,12 @@ catalogue, not of the sales.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logyard.functions import in_year, order_year, size_label
+from logyard.functions import in_range, order_year, size_label
 from logyard.operators.joins import with_orders
 from logyard.operators.windows import rank_within, row_ordinal
 from logyard.sources.tables import SalesTables
@@ -44,9 +46,11 @@ def _size_totals(t: SalesTables, lines: DataFrame, keys: list[str]) -> DataFrame
             .agg(F.sum("n_items").cast("bigint").alias("n_items")))
 
 
-def unit_totals_by_size(t: SalesTables, year: int = 2018) -> DataFrame:
-    """Units per (length, diameter) among lines of orders placed in ``year``."""
-    orders = t.wood_orders.where(in_year("ordered_ts", year))
+def unit_totals_by_size(t: SalesTables, year: int = 2018, last_year: int | None = None) -> DataFrame:
+    """Units per (length, diameter) among lines of orders placed from ``year``
+    through ``last_year`` (default: ``year`` alone)."""
+    last = year if last_year is None else last_year
+    orders = t.wood_orders.where(in_range("ordered_ts", dt.date(year, 1, 1), dt.date(last + 1, 1, 1)))
     lines = with_orders(t.order_contents.select("order_id", "good_id", "quantity"), orders)
     return _size_totals(t, lines, [])
 
@@ -65,6 +69,14 @@ def best_diameter(t: SalesTables, year: int = 2018) -> DataFrame:
             .select(size_label(F.col("length"), F.col("diameter")).alias("type"), "n_items"))
 
 
+def best_diameter_over_years(t: SalesTables, first_year: int = 2017,
+                             last_year: int = 2018) -> DataFrame:
+    """The report with units summed over several calendar years."""
+    ranked = rank_within(unit_totals_by_size(t, first_year, last_year), ["length"], _rank_order())
+    return (ranked.where(F.col("rk") == 1).orderBy(F.col("length").asc_nulls_last())
+            .select(size_label(F.col("length"), F.col("diameter")).alias("type"), "n_items"))
+
+
 def best_diameter_with_ordinal(t: SalesTables, year: int = 2018) -> DataFrame:
     """The report with ``row_no`` 0..n-1 in report order, as published tables show it."""
     best = ranked_sizes(t, year).where(F.col("rk") == 1)
@@ -108,6 +120,10 @@ FROM ranked WHERE rk = 1
 ORDER BY length ASC NULLS LAST
 """
 
+# The report over 2017 and 2018 together.
+BEST_DIAMETER_OVER_YEARS_SQL = BEST_DIAMETER_SQL.replace(
+    "o.ordered_ts >= TIMESTAMP '2018-01-01 00:00:00'", "o.ordered_ts >= TIMESTAMP '2017-01-01 00:00:00'")
+
 # Per-size totals of 2018 with their rank inside the length.
 RANKED_SIZES_SQL = """
 WITH totals AS (

@@ -7,6 +7,12 @@ keyed by week or by (month, client type): one entry per period and type, so
 state stays small however long the stream runs, and no watermark is set
 because a line for an old week or month, however late, must still update it.
 Each micro-batch upserts the changed totals into an ``UpsertTable``.
+
+Cost at scale: a stream-static join reads the static side anew for every
+micro-batch, so the orders lookup scans the orders table per batch. Keep
+micro-batches large (``maxFilesPerTrigger`` or an available-now trigger over
+accumulated files) and store orders sorted by id, so that Parquet row-group
+statistics skip what a batch's order ids cannot match.
 """
 
 from __future__ import annotations
