@@ -391,3 +391,8 @@ def monthly_revenue_by_segment(spark: SparkSession, folder: str) -> DataFrame:
 def best_diameter_two_years(spark: SparkSession, folder: str) -> DataFrame:
     """The best-diameter report with units summed over 2017 and 2018."""
     return bd.best_diameter_over_years(_t(spark, folder), 2017, 2018)
+
+
+def gen_date_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Every Monday from the first to the last week with orders, inclusive."""
+    return wu.order_week_calendar(_t(spark, folder))
