@@ -70,3 +70,25 @@ def with_client_type(orders: DataFrame, buyers: DataFrame, key: str = "client_id
     """
     b = buyers.select(F.col("id").alias(key), "client_type")
     return orders.join(b, key, "left")
+
+
+def hot_key_split_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "left",
+                       hot_share: float = 0.01, total_rows: int | None = None) -> DataFrame:
+    """Join ``big`` to ``lookup`` (unique on ``key``) when ``lookup`` is too large
+    to broadcast and a few keys may hold a large share of ``big``.
+
+    Keys holding at least ``hot_share`` of ``big``'s rows are found with a
+    map-side-combined count; there are at most ``1 / hot_share`` of them, so
+    their lookup rows are broadcast and the hot rows of ``big`` are joined in
+    place, spread over all tasks. The other rows take an ordinary shuffle
+    join, in which no key is large. ``total_rows`` (for example a stored row
+    count) saves counting ``big``.
+    """
+    total = total_rows if total_rows is not None else big.count()
+    threshold = max(1, int(total * hot_share))
+    hot = (big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") >= threshold).select(key))
+    hot_lookup = lookup.join(F.broadcast(hot), key, "left_semi")
+    hot_rows = big.join(F.broadcast(hot), key, "left_semi").join(F.broadcast(hot_lookup), key, how)
+    cold_rows = big.join(F.broadcast(hot), key, "left_anti").join(lookup, key, how)
+    return hot_rows.unionByName(cold_rows)

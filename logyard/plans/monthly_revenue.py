@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from logyard.functions import (MONEY, line_revenue, month_label, month_start, money_sum,
                                order_year, with_default)
 from logyard.functions.text import folded
-from logyard.operators.joins import goods_of_known_type, price_pairs, with_orders
+from logyard.operators.joins import (goods_of_known_type, hot_key_split_join, price_pairs,
+                                     with_orders)
 from logyard.operators.reshape import pivot_series
 from logyard.operators.windows import running_total
 from logyard.sources.tables import SalesTables
@@ -81,15 +82,19 @@ def orders_with_client_type(t: SalesTables, default_type: str = DEFAULT_CLIENT_T
     """Orders with the buyer's stored client type, or ``default_type`` when the
     buyer is missing, unknown or has no type.
 
-    The buyer map is broadcast when its size check passes. Otherwise this is
-    a shuffle join on ``client_id`` whose hot key (one buyer may hold a third
-    of the orders) sits on the orders side only, where adaptive execution
-    splits the oversized partition across tasks.
+    The buyer map is broadcast when its size check passes. Otherwise the join
+    splits off the buyers holding a large share of the orders (one may hold a
+    third of them): those few are broadcast, the rest join by shuffle.
     """
-    buyers = t.broadcast(t.buyers.select(F.col("id").alias("client_id"), "client_type"), "buyers")
-    return t.wood_orders.select("id", "ordered_ts", "client_id").join(buyers, "client_id", "left") \
-        .select("id", "ordered_ts",
-                with_default(F.col("client_type"), default_type).alias("client_type"))
+    orders = t.wood_orders.select("id", "ordered_ts", "client_id")
+    buyers = t.buyers.select(F.col("id").alias("client_id"), "client_type")
+    if t.is_small("buyers"):
+        joined = orders.join(F.broadcast(buyers), "client_id", "left")
+    else:
+        joined = hot_key_split_join(orders, buyers, "client_id", "left",
+                                    total_rows=t.stored_rows("wood_orders"))
+    return joined.select("id", "ordered_ts",
+                         with_default(F.col("client_type"), default_type).alias("client_type"))
 
 
 def monthly_revenue(t: SalesTables, length_over=10,

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from logyard.functions import (in_year, month_label, month_start, order_date, order_year,
                                round_half_up_int, size_label, week_start, with_default)
 from logyard.operators.aggregates import zero_filled
-from logyard.operators.joins import (existing_lines, goods_of_known_type, with_client_type,
-                                     with_goods, with_orders)
+from logyard.operators.joins import (existing_lines, goods_of_known_type, hot_key_split_join,
+                                     with_client_type, with_goods, with_orders)
 from logyard.operators.windows import first_per_group, lag_delta, rank_within
 from logyard.sources.tables import SalesTables
 
@@ -65,8 +65,12 @@ def lines_with_known_keys(t: SalesTables) -> DataFrame:
 
 def orders_with_client_type(t: SalesTables) -> DataFrame:
     """Every order with its buyer's stored client type (NULL when unknown)."""
-    buyers = t.broadcast(t.buyers, "buyers")
-    return with_client_type(t.wood_orders.select("id", "client_id"), buyers).select(
+    orders = t.wood_orders.select("id", "client_id")
+    if t.is_small("buyers"):
+        return with_client_type(orders, F.broadcast(t.buyers)).select("id", "client_id", "client_type")
+    buyers = t.buyers.select(F.col("id").alias("client_id"), "client_type")
+    return hot_key_split_join(orders, buyers, "client_id", "left",
+                              total_rows=t.stored_rows("wood_orders")).select(
         "id", "client_id", "client_type")
 
 

@@ -130,6 +130,19 @@ class SalesTables:
         """Where the table is stored, when it was loaded from a folder unchanged."""
         return self._paths.get(name)
 
+    def never_broadcast(self, *names: str) -> "SalesTables":
+        """Treat the named tables as too large to broadcast, skipping their
+        size check (for tables known to be large)."""
+        for n in names:
+            self._bounded[n] = False
+        return self
+
+    def stored_rows(self, name: str) -> int | None:
+        """Row count from the table's Parquet footers, when readable without a job."""
+        path = self._paths.get(name)
+        info = footer_info(path) if path else None
+        return info[1] if info else None
+
     def is_small(self, name: str) -> bool:
         if name not in self._bounded:
             if name == "wood_types":

@@ -47,3 +47,28 @@ def test_reports_do_not_depend_on_partitioning(spark):
         assert [tuple(r) for r in report(t).collect()] == [tuple(r) for r in report(spread).collect()]
     assert Counter(tuple(r) for r in ranked_sizes(t).collect()) == \
         Counter(tuple(r) for r in ranked_sizes(spread).collect())
+
+
+def test_hot_key_split_join_equals_plain_join(spark):
+    from logyard.operators.joins import hot_key_split_join
+    # Made-up orders: buyer 1 holds most rows, some buyers are unknown or NULL.
+    orders = spark.createDataFrame(
+        [(i, 1 if i % 3 else (i % 11 if i % 7 else None)) for i in range(300)],
+        "id bigint, client_id bigint")
+    buyers = spark.createDataFrame([(k, f"type {k % 3}") for k in range(1, 9)],
+                                   "client_id bigint, client_type string")
+    split = hot_key_split_join(orders, buyers, "client_id", "left", hot_share=0.05)
+    plain = orders.join(buyers, "client_id", "left")
+    assert Counter(tuple(r) for r in split.select("id", "client_id", "client_type").collect()) == \
+        Counter(tuple(r) for r in plain.select("id", "client_id", "client_type").collect())
+
+
+def test_reports_without_broadcasting_buyers(spark, sf0001):
+    from logyard.plans.monthly_revenue import revenue_lines
+    from logyard.plans.relations import orders_with_client_type
+    from logyard.sources.tables import load_sales_tables
+    small = load_sales_tables(spark, sf0001)
+    large = load_sales_tables(spark, sf0001).never_broadcast("buyers")
+    for job in (monthly_revenue, orders_with_client_type, revenue_lines):
+        assert Counter(tuple(r) for r in job(small).collect()) == \
+            Counter(tuple(r) for r in job(large).collect())
