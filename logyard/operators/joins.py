@@ -92,3 +92,17 @@ def hot_key_split_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "
     hot_rows = big.join(F.broadcast(hot), key, "left_semi").join(F.broadcast(hot_lookup), key, how)
     cold_rows = big.join(F.broadcast(hot), key, "left_anti").join(lookup, key, how)
     return hot_rows.unionByName(cold_rows)
+
+
+def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str, small: bool,
+                total_rows: int | None = None) -> DataFrame:
+    """Join ``big`` to a ``lookup`` unique on ``key``: broadcast when ``small``
+    (its size check passed), otherwise with hot keys split off.
+
+    For a semi join the lookup contributes no columns, so its key column alone
+    is joined."""
+    if small:
+        return big.join(F.broadcast(lookup), key, how)
+    if how == "left_semi":
+        return hot_key_split_join(big, lookup.select(key), key, "inner", total_rows=total_rows)
+    return hot_key_split_join(big, lookup, key, how, total_rows=total_rows)

@@ -46,7 +46,7 @@ def _kept_goods(t: SalesTables, length_over, *extra: str) -> DataFrame:
     goods = t.goods.where(F.col("length_m") > F.lit(length_over))
     typed = goods_of_known_type(goods, t.wood_types, "for_ships", "for_houses")
     kept = typed.where(F.col("for_ships") | F.col("for_houses"))
-    return t.broadcast(kept.select(F.col("id").alias("good_id"), *extra), "goods", "wood_types")
+    return kept.select(F.col("id").alias("good_id"), *extra)
 
 
 def priced_units(t: SalesTables, length_over, orders: DataFrame, key: str) -> DataFrame:
@@ -62,8 +62,9 @@ def priced_units(t: SalesTables, length_over, orders: DataFrame, key: str) -> Da
     label is formatted on aggregated rows only.
     """
     goods_cols = [key] if key == "wood_type_id" else []
-    lines = t.order_contents.select("order_id", "good_id", "quantity").join(
-        _kept_goods(t, length_over, *goods_cols), "good_id")
+    lines = t.lookup_join(t.order_contents.select("order_id", "good_id", "quantity"),
+                          _kept_goods(t, length_over, *goods_cols), "good_id", "inner",
+                          "goods", "wood_types")
     order_cols = ["ordered_ts"] + ([] if goods_cols else [key])
     lines = with_orders(lines, orders, *order_cols)
     units = (lines.groupBy("good_id", key, month_start("ordered_ts").alias("_month"))
@@ -138,11 +139,11 @@ def revenue_lines(t: SalesTables, default_type: str = DEFAULT_CLIENT_TYPE) -> Da
     one row per kept (line, price) pair with client type, month, length and
     line revenue. The client type is attached to the orders (through the
     checked buyer map), so the lines meet only the orders in a shuffle."""
-    typed = t.broadcast(
-        goods_of_known_type(t.goods, t.wood_types, "for_ships", "for_houses")
-        .where(F.col("for_ships") | F.col("for_houses"))
-        .select(F.col("id").alias("good_id"), "length_m"), "goods", "wood_types")
-    lines = t.order_contents.select("order_id", "good_id", "quantity").join(typed, "good_id")
+    typed = (goods_of_known_type(t.goods, t.wood_types, "for_ships", "for_houses")
+             .where(F.col("for_ships") | F.col("for_houses"))
+             .select(F.col("id").alias("good_id"), "length_m"))
+    lines = t.lookup_join(t.order_contents.select("order_id", "good_id", "quantity"), typed,
+                          "good_id", "inner", "goods", "wood_types")
     lines = with_orders(lines, orders_with_client_type(t, default_type), "client_type",
                         "ordered_ts")
     pairs = price_pairs(lines, t.broadcast(t.prices, "prices"))

@@ -157,6 +157,14 @@ class SalesTables:
     def broadcast(self, df: DataFrame, *names: str) -> DataFrame:
         return F.broadcast(df) if all(self.is_small(n) for n in names) else df
 
+    def lookup_join(self, lines: DataFrame, lookup: DataFrame, key: str, how: str,
+                    *names: str) -> DataFrame:
+        """Join order lines to a lookup derived from the named tables: broadcast
+        when they pass their size checks, else with hot keys split off."""
+        from logyard.operators.joins import lookup_join
+        return lookup_join(lines, lookup, key, how, all(self.is_small(n) for n in names),
+                           self.stored_rows("order_contents"))
+
 
 def load_sales_tables(spark: SparkSession, folder: str, verify: bool = True) -> SalesTables:
     """The six sales tables in ``folder``, read lazily with declared schemas."""

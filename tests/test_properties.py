@@ -72,3 +72,15 @@ def test_reports_without_broadcasting_buyers(spark, sf0001):
     for job in (monthly_revenue, orders_with_client_type, revenue_lines):
         assert Counter(tuple(r) for r in job(small).collect()) == \
             Counter(tuple(r) for r in job(large).collect())
+
+
+def test_reports_without_broadcasting_the_catalogue(spark, sf0001):
+    from logyard.plans.monthly_revenue import revenue_lines
+    from logyard.plans.weekly_units import weekly_units_by_wood_type
+    from logyard.sources.tables import load_sales_tables
+    small = load_sales_tables(spark, sf0001)
+    large = load_sales_tables(spark, sf0001).never_broadcast("goods", "prices")
+    for job in (monthly_revenue, weekly_units, weekly_units_by_wood_type, revenue_lines,
+                ranked_sizes):
+        assert Counter(tuple(r) for r in job(small).collect()) == \
+            Counter(tuple(r) for r in job(large).collect())
