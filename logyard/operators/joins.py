@@ -21,12 +21,6 @@ def with_orders(lines: DataFrame, orders: DataFrame, *order_cols: str) -> DataFr
     return lines.join(o, "order_id", "inner")
 
 
-def with_goods(lines: DataFrame, goods: DataFrame, *goods_cols: str) -> DataFrame:
-    """Attach product columns; NULL or unknown ``good_id`` drops the line."""
-    g = goods.select(F.col("id").alias("good_id"), *goods_cols)
-    return lines.join(g, "good_id", "inner")
-
-
 def goods_of_known_type(goods: DataFrame, wood_types: DataFrame, *type_cols: str) -> DataFrame:
     """Products whose ``wood_type_id`` names a material, with material columns."""
     wt = wood_types.select(F.col("id").alias("wood_type_id"), *type_cols)
@@ -52,17 +46,6 @@ def price_pairs(lines: DataFrame, prices: DataFrame, ts: str = "ordered_ts",
             .drop("_price_year"))
 
 
-def existing_lines(lines: DataFrame, orders: DataFrame, typed_goods: DataFrame) -> DataFrame:
-    """Lines whose order exists and whose product exists with a known material.
-
-    Semi joins add no columns and never multiply a line; NULL ids never match.
-    ``typed_goods`` holds the ids of products with a known material.
-    """
-    return (lines
-            .join(typed_goods.select(F.col("id").alias("good_id")), "good_id", "left_semi")
-            .join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi"))
-
-
 def with_client_type(orders: DataFrame, buyers: DataFrame, key: str = "client_id") -> DataFrame:
     """Attach the stored client type of each order's buyer, keeping every order.
 

@@ -20,8 +20,9 @@ def distinct_buyers_per_month(t: SalesTables, lg_k: int = 14) -> DataFrame:
 
 def quantity_percentiles(t: SalesTables, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of line quantity per material (NULL its own group)."""
-    goods = t.broadcast(t.goods.select(F.col("id").alias("good_id"), "wood_type_id"), "goods")
-    lines = t.order_contents.select("good_id", "quantity").join(goods, "good_id")
+    goods = t.goods.select(F.col("id").alias("good_id"), "wood_type_id")
+    lines = t.lookup_join(t.order_contents.select("good_id", "quantity"), goods, "good_id",
+                          "inner", "goods")
     return approx_quantiles(lines, ["wood_type_id"], "quantity", [0.5, 0.9, 0.99],
                             ["p50", "p90", "p99"], accuracy)
 

@@ -77,12 +77,13 @@ def weekly_series(t: SalesTables, last_week: dt.date, history_weeks: int) -> Dat
     over the ``history_weeks`` weeks ending with ``last_week``."""
     first = last_week - dt.timedelta(weeks=history_weeks - 1)
     stop = last_week + dt.timedelta(weeks=1)
-    typed = t.broadcast(goods_of_known_type(t.goods, t.wood_types).select(
-        F.col("id").alias("good_id"), "wood_type_id"), "goods", "wood_types")
+    typed = goods_of_known_type(t.goods, t.wood_types).select(
+        F.col("id").alias("good_id"), "wood_type_id")
     orders = t.wood_orders.where(in_range("ordered_ts", first, stop)).withColumn(
         "week", week_start("ordered_ts"))
-    lines = with_orders(t.order_contents.select("order_id", "good_id", "quantity").join(
-        typed, "good_id"), orders, "week")
+    lines = t.lookup_join(t.order_contents.select("order_id", "good_id", "quantity"), typed,
+                          "good_id", "inner", "goods", "wood_types")
+    lines = with_orders(lines, orders, "week")
     totals = (lines.rollup("week", "wood_type_id")
               .agg(F.sum("quantity").alias("n_items"), F.grouping("week").alias("_gw"))
               .where(F.col("_gw") == 0).drop("_gw"))

@@ -23,11 +23,9 @@ def classify_lines(t: SalesTables) -> DataFrame:
     line comes out exactly once: the orders and goods ids are unique.
     """
     orders = t.wood_orders.select(F.col("id").alias("order_id"), F.lit(True).alias("_has_order"))
-    goods = t.broadcast(t.goods.select(F.col("id").alias("good_id"),
-                                       F.lit(True).alias("_has_good")), "goods")
-    lines = (t.order_contents.select("order_id", "good_id", "quantity")
-             .join(orders, "order_id", "left")
-             .join(goods, "good_id", "left"))
+    goods = t.goods.select(F.col("id").alias("good_id"), F.lit(True).alias("_has_good"))
+    lines = t.lookup_join(t.order_contents.select("order_id", "good_id", "quantity")
+                          .join(orders, "order_id", "left"), goods, "good_id", "left", "goods")
     reason = (F.when(F.col("_has_order").isNull(), F.lit("no_order"))
               .when(F.col("_has_good").isNull(), F.lit("no_good"))
               .when(F.col("quantity").isNull(), F.lit("no_quantity"))
@@ -61,8 +59,8 @@ def unpriced_lines(t: SalesTables, length_over=10) -> DataFrame:
                                 t.wood_types, "for_ships", "for_houses")
             .where(F.col("for_ships") | F.col("for_houses"))
             .select(F.col("id").alias("good_id")))
-    lines = t.order_contents.select("order_id", "good_id", "quantity").join(
-        t.broadcast(kept, "goods", "wood_types"), "good_id")
+    lines = t.lookup_join(t.order_contents.select("order_id", "good_id", "quantity"), kept,
+                          "good_id", "inner", "goods", "wood_types")
     lines = with_orders(lines, t.wood_orders.where(F.col("ordered_ts").isNotNull()), "ordered_ts")
     per_good_year = (lines.groupBy(order_year("ordered_ts").cast("int").alias("year"), "good_id")
                      .agg(F.count(F.lit(1)).alias("n_lines"),

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from logyard.functions import (in_year, month_label, month_start, order_date, order_year,
                                round_half_up_int, size_label, week_start, with_default)
 from logyard.operators.aggregates import zero_filled
-from logyard.operators.joins import (existing_lines, goods_of_known_type, hot_key_split_join,
-                                     with_client_type, with_goods, with_orders)
+from logyard.operators.joins import (goods_of_known_type, hot_key_split_join, with_client_type,
+                                     with_orders)
 from logyard.operators.windows import first_per_group, lag_delta, rank_within
 from logyard.sources.tables import SalesTables
 
@@ -49,18 +49,19 @@ def lines_with_orders(t: SalesTables) -> DataFrame:
 
 def lines_with_goods_and_types(t: SalesTables) -> DataFrame:
     """Each line with product and material attributes; unknown ids drop the line."""
-    typed = t.broadcast(goods_of_known_type(t.goods, t.wood_types, "for_ships", "for_houses"),
-                        "goods", "wood_types")
-    return with_goods(_lines(t), typed, "length_m", "diameter_cm", "wood_type_id",
-                      "for_ships", "for_houses").select(
+    typed = goods_of_known_type(t.goods, t.wood_types, "for_ships", "for_houses").select(
+        F.col("id").alias("good_id"), "length_m", "diameter_cm", "wood_type_id",
+        "for_ships", "for_houses")
+    return t.lookup_join(_lines(t), typed, "good_id", "inner", "goods", "wood_types").select(
         *LINE_COLS, "length_m", "diameter_cm", "wood_type_id", "for_ships", "for_houses")
 
 
 def lines_with_known_keys(t: SalesTables) -> DataFrame:
     """Lines whose order, product and product's material all exist."""
-    typed = t.broadcast(goods_of_known_type(t.goods, t.wood_types).select("id"),
-                        "goods", "wood_types")
-    return existing_lines(_lines(t), t.wood_orders, typed).select(*LINE_COLS)
+    typed = goods_of_known_type(t.goods, t.wood_types).select(F.col("id").alias("good_id"))
+    known_goods = t.lookup_join(_lines(t), typed, "good_id", "left_semi", "goods", "wood_types")
+    return known_goods.join(t.wood_orders.select(F.col("id").alias("order_id")), "order_id",
+                            "left_semi").select(*LINE_COLS)
 
 
 def orders_with_client_type(t: SalesTables) -> DataFrame:
