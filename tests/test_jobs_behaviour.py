@@ -151,3 +151,11 @@ def test_report_jobs_save_and_replace(spark, sf0001):
     assert first == second and len(first) == 14
     best = [tuple(r) for r in jobs.report_best_diameter(spark, sf0001).collect()]
     assert best == [tuple(r) for r in jobs.report_best_diameter(spark, sf0001).collect()]
+
+
+def test_command_line_runner_lists_and_runs_jobs(spark, sf0001, scratch):
+    from logyard.__main__ import job_names, main
+    assert {"report_best_diameter", "report_weekly_units", "report_monthly_revenue"} <= set(job_names())
+    out = os.path.join(scratch, "cli")
+    assert main(["report_weekly_units", sf0001, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 14
