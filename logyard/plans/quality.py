@@ -91,7 +91,7 @@ def _range_count(t: SalesTables) -> int:
     spark = t.wood_orders.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = t.path_of("wood_orders")
-    info = footer_info(path) if path else None
+    info = footer_info(spark, path) if path else None
     if info is not None:
         n = max(n, -(-info[1] // ORDERS_PER_RANGE))
     return n

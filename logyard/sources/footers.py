@@ -1,9 +1,12 @@
 """Parquet footer metadata (schema and row count) without a Spark job.
 
 Spark infers a Parquet schema with a small job per table. For tables on a
-file system the driver can open directly, the footers are read here instead:
-a metadata-only read of each file's last bytes. Other locations (object
-stores, HDFS) return None and callers fall back to Spark.
+file system the driver can open directly - a ``file:`` path, or a plain path
+in a local-mode session - the footers are read here instead: a metadata-only
+read of each file's last bytes, cached by file size and modification time.
+Other locations (object stores, HDFS, plain paths on a cluster, whose default
+file system is not the driver's disk) return None and callers fall back to
+Spark.
 """
 
 from __future__ import annotations
@@ -15,12 +18,15 @@ from pyspark.sql.types import (BooleanType, DataType, DateType, DecimalType, Dou
                                TimestampNTZType, TimestampType, ByteType, BinaryType)
 
 
-def _local_path(path: str) -> str | None:
+_CACHE: dict[tuple, tuple] = {}
+
+
+def _local_path(path: str, local_session: bool) -> str | None:
     if path.startswith("file:"):
         path = path[len("file:"):]
         while path.startswith("//"):
             path = path[1:]
-    elif "://" in path:
+    elif "://" in path or not local_session:
         return None
     return path if os.path.exists(path) else None
 
@@ -65,20 +71,23 @@ def _spark_type(t) -> DataType | None:
     return None
 
 
-def footer_info(path: str) -> tuple[dict[str, DataType | None], int] | None:
+def footer_info(spark, path: str) -> tuple[dict[str, DataType | None], int] | None:
     """Column types and total row count of the Parquet table at ``path``,
-    or None when the path is not on a local file system or has no files."""
+    or None when the driver cannot read it directly or it has no files."""
     try:
         import pyarrow.parquet as pq
     except ImportError:
         return None
-    local = _local_path(path)
+    local = _local_path(path, spark.sparkContext.master.startswith("local"))
     if local is None:
         return None
     files = _files(local)
     if not files:
         return None
-    first = pq.ParquetFile(files[0])
-    schema = first.schema_arrow
-    rows = first.metadata.num_rows + sum(pq.ParquetFile(f).metadata.num_rows for f in files[1:])
-    return {f.name: _spark_type(f.type) for f in schema}, rows
+    stamp = tuple((f, st.st_size, st.st_mtime_ns) for f in files for st in [os.stat(f)])
+    if stamp not in _CACHE:
+        first = pq.ParquetFile(files[0])
+        rows = first.metadata.num_rows + sum(pq.ParquetFile(f).metadata.num_rows
+                                             for f in files[1:])
+        _CACHE[stamp] = ({f.name: _spark_type(f.type) for f in first.schema_arrow}, rows)
+    return _CACHE[stamp]

@@ -45,7 +45,7 @@ def read_declared(spark: SparkSession, path: str, schema: StructType,
     directly; elsewhere Spark infers the stored schema (a small job).
     """
     if verify:
-        info = footer_info(path)
+        info = footer_info(spark, path)
         if info is None:
             stored = spark.read.parquet(path).schema
             check_stored_types({f.name: f.dataType for f in stored.fields}, schema, path)
@@ -72,7 +72,7 @@ def row_count_at_most(df: DataFrame, max_rows: int, path: str | None = None) ->
     the table's ``path`` is given and readable; otherwise a job reads at most
     ``max_rows + 1`` rows per partition and stops.
     """
-    info = footer_info(path) if path else None
+    info = footer_info(df.sparkSession, path) if path else None
     if info is not None:
         return info[1] <= max_rows
     return df.limit(max_rows + 1).count() <= max_rows
@@ -140,7 +140,7 @@ class SalesTables:
     def stored_rows(self, name: str) -> int | None:
         """Row count from the table's Parquet footers, when readable without a job."""
         path = self._paths.get(name)
-        info = footer_info(path) if path else None
+        info = footer_info(getattr(self, name).sparkSession, path) if path else None
         return info[1] if info else None
 
     def is_small(self, name: str) -> bool:
