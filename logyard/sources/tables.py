@@ -78,12 +78,6 @@ def row_count_at_most(df: DataFrame, max_rows: int, path: str | None = None) ->
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows;
-    a side that is too large is returned as it is and joined by shuffle."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
-
 class SalesTables:
     """The six tables of the yard's sales database, as lazy DataFrames.
 
