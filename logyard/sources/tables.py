@@ -86,14 +86,14 @@ class SalesTables:
 
     ``broadcast(df, *names)`` hints a map-side (broadcast) join for a side
     derived only from the named tables, after checking each one's size once
-    per instance. ``wood_types`` is a fixed list of materials (a dozen rows by
-    design). ``goods`` and ``prices`` are catalogue-sized and are checked, and
-    so is ``buyers``, which grows with the data and is broadcast only while it
-    passes. The orders and lines are never broadcast.
+    per instance. ``wood_types`` (a dozen materials), ``goods`` and ``prices``
+    (catalogue-sized) are expected to pass; ``buyers`` grows with the data and
+    is broadcast only while it passes. The orders and lines are never
+    broadcast.
     """
 
     NAMES = tuple(SALES_SCHEMAS)
-    CHECKED = ("goods", "prices", "buyers")
+    CHECKED = ("wood_types", "goods", "prices", "buyers")
 
     def __init__(self, paths: dict[str, str] | None = None, **tables):
         missing = set(self.NAMES) - set(tables)
@@ -139,9 +139,7 @@ class SalesTables:
 
     def is_small(self, name: str) -> bool:
         if name not in self._bounded:
-            if name == "wood_types":
-                self._bounded[name] = True
-            elif name in self.CHECKED:
+            if name in self.CHECKED:
                 self._bounded[name] = row_count_at_most(
                     getattr(self, name), BROADCAST_ROW_LIMIT, self._paths.get(name))
             else:
