@@ -5,13 +5,14 @@ from __future__ import annotations
 
 from collections import Counter
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from logyard.operators.windows import first_per_group
 from logyard.plans.best_diameter import ranked_sizes
 from logyard.plans.monthly_revenue import monthly_revenue
 from logyard.plans.weekly_units import weekly_units
+from logyard.schemas import SALES_SCHEMAS
 from tests.fixtures import edge_tables
 
 ROWS = st.lists(
@@ -84,3 +85,38 @@ def test_reports_without_broadcasting_the_catalogue(spark, sf0001):
                 ranked_sizes):
         assert Counter(tuple(r) for r in job(small).collect()) == \
             Counter(tuple(r) for r in job(large).collect())
+
+
+ORDER_ROWS = st.lists(
+    st.tuples(st.integers(-50, 10_000),
+              st.one_of(st.none(), st.integers(0, 40 * 86_400))),
+    min_size=0, max_size=40, unique_by=lambda r: r[0])
+
+
+def brute_force_backdated(rows):
+    import datetime as dt
+    base = dt.datetime(2018, 1, 1)
+    timed = sorted((i, base + dt.timedelta(seconds=s)) for i, s in rows if s is not None)
+    out = []
+    for (pid, pts), (oid, ots) in zip(timed, timed[1:]):
+        gap = pts - ots
+        if gap > dt.timedelta(days=1):
+            out.append((oid, ots, pid, gap.days))
+    return Counter(out)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=ORDER_ROWS, n_ranges=st.integers(1, 6))
+@example(rows=[(1, 2 * 86_400), (2, 86_400), (3, 0), (4, None), (9, 86_400 * 3), (10, 86_400 * 2 - 1)],
+         n_ranges=3)
+def test_backdated_orders_match_a_sequential_pass(spark, rows, n_ranges):
+    import datetime as dt
+
+    from logyard.plans.quality import backdated_orders
+    base = dt.datetime(2018, 1, 1)
+    orders = spark.createDataFrame(
+        [(i, 1, None if s is None else base + dt.timedelta(seconds=s), None) for i, s in rows],
+        SALES_SCHEMAS["wood_orders"])
+    t = edge_tables(spark).replace(wood_orders=orders)
+    got = backdated_orders(t, n_ranges).collect()
+    assert Counter(tuple(r) for r in got) == brute_force_backdated(rows)
