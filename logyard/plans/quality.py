@@ -142,9 +142,14 @@ def client_type_spellings(t: SalesTables) -> DataFrame:
 
 
 def orders_without_lines(t: SalesTables) -> DataFrame:
-    """Orders whose id appears as no line's order id."""
-    return (t.wood_orders.select("id", "client_id", "ordered_ts")
-            .join(t.order_contents.select(F.col("order_id").alias("id")), "id", "left_anti"))
+    """Orders whose id appears as no line's order id.
+
+    The lines' order ids are de-duplicated first: the lines of an order are
+    stored together, so the map-side step shrinks the shuffle, and the anti
+    join reuses the resulting partitioning by id.
+    """
+    with_lines = t.order_contents.select(F.col("order_id").alias("id")).distinct()
+    return t.wood_orders.select("id", "client_id", "ordered_ts").join(with_lines, "id", "left_anti")
 
 
 # Lines that cannot count, with the first failing reason.
