@@ -45,17 +45,25 @@ class UpsertTable:
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Replace the rows of the changed keys (and add new keys) as version
-        ``batch_id``; a micro-batch that changed nothing writes no version."""
-        if changed.isEmpty():
-            return
-        previous = self.latest_version(below=batch_id)
+        ``batch_id``; a micro-batch that changed nothing writes no version.
+
+        The micro-batch is used several times (emptiness, keys, rows), so it
+        is persisted for the duration of the upsert instead of re-running the
+        stateful aggregation for each use; it holds one row per changed key.
+        """
         cols = [f.name for f in self.spark.createDataFrame([], self.schema).schema.fields]
-        changed = changed.select(*cols)
-        if previous is None:
-            merged = changed
-        else:
-            kept = self.read(previous).join(changed.select(*self.keys), self.keys, "left_anti")
-            merged = kept.unionByName(changed)
-        merged.write.mode("overwrite").parquet(f"{self.root}/data/version={batch_id}")
-        (self.spark.range(1).select(F.lit(batch_id).cast("bigint").alias("version"))
-         .write.mode("overwrite").parquet(f"{self.root}/committed/batch={batch_id}"))
+        changed = changed.select(*cols).persist()
+        try:
+            if changed.isEmpty():
+                return
+            previous = self.latest_version(below=batch_id)
+            if previous is None:
+                merged = changed
+            else:
+                kept = self.read(previous).join(changed.select(*self.keys), self.keys, "left_anti")
+                merged = kept.unionByName(changed)
+            merged.write.mode("overwrite").parquet(f"{self.root}/data/version={batch_id}")
+            (self.spark.range(1).select(F.lit(batch_id).cast("bigint").alias("version"))
+             .write.mode("overwrite").parquet(f"{self.root}/committed/batch={batch_id}"))
+        finally:
+            changed.unpersist()
