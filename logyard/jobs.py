@@ -396,3 +396,9 @@ def best_diameter_two_years(spark: SparkSession, folder: str) -> DataFrame:
 def gen_date_series(spark: SparkSession, folder: str) -> DataFrame:
     """Every Monday from the first to the last week with orders, inclusive."""
     return wu.order_week_calendar(_t(spark, folder))
+
+
+def unpriced_revenue_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue the monthly report misses for want of prices, estimated at the
+    nearest year's price of each product."""
+    return dq.unpriced_revenue_estimate(_t(spark, folder))

@@ -70,6 +70,38 @@ def unpriced_lines(t: SalesTables, length_over=10) -> DataFrame:
         .select("year", "good_id", "n_lines", "n_items")
 
 
+def unpriced_revenue_estimate(t: SalesTables, length_over=10) -> DataFrame:
+    """What the unpriced lines would have earned: their units per (year,
+    product) priced at the product's price of the nearest earlier year that
+    has one, else of the nearest later year.
+
+    A year's reference price is the price of its latest start date (the
+    largest, if that date has several). The nearest year is found as-of
+    style with a window per product over its years - the unpriced years and
+    the priced years interleaved in year order, ``last``/``first`` ignoring
+    gaps - so no (year, year) pairs are formed; a product's window holds one
+    row per year, however many lines it sold.
+    """
+    unpriced = unpriced_lines(t, length_over).select(
+        "good_id", "year", "n_items", F.lit(None).cast("decimal(12,2)").alias("ref_price"),
+        F.lit(True).alias("_unpriced"))
+    latest = (t.prices.where(F.col("price").isNotNull())
+              .groupBy("good_id", order_year("date_start").cast("int").alias("year"))
+              .agg(F.max(F.struct("date_start", "price")).alias("_m")))
+    ref = latest.select("good_id", "year", F.lit(None).cast("bigint").alias("n_items"),
+                        F.col("_m.price").alias("ref_price"), F.lit(False).alias("_unpriced"))
+    by_year = Window.partitionBy("good_id").orderBy("year")
+    before = F.last("ref_price", ignorenulls=True).over(
+        by_year.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.first("ref_price", ignorenulls=True).over(
+        by_year.rowsBetween(1, Window.unboundedFollowing))
+    est = unpriced.unionByName(ref).withColumn("est_price", F.coalesce(before, after))
+    return est.where("_unpriced").select(
+        "year", "good_id", "n_items", "est_price",
+        (F.col("n_items").cast("decimal(20,0)") * F.col("est_price")).cast("decimal(38,2)")
+        .alias("est_revenue"))
+
+
 def repeated_prices(t: SalesTables) -> DataFrame:
     """Products with two or more price rows in a calendar year."""
     return (t.prices.groupBy("good_id", order_year("date_start").cast("int").alias("year"))
@@ -178,6 +210,28 @@ WHERE o.ordered_ts IS NOT NULL AND g.length_m > 10 AND (wt.for_ships OR wt.for_h
 GROUP BY 1, 2
 """
 
+# Unpriced units valued at the nearest earlier (else later) year's price.
+UNPRICED_REVENUE_ESTIMATE_SQL = """
+WITH unpriced AS (""" + UNPRICED_LINES_SQL + """), last_start AS (
+  SELECT good_id, CAST(year(date_start) AS INTEGER) AS year, MAX(date_start) AS d
+  FROM prices WHERE price IS NOT NULL GROUP BY 1, 2
+), ref AS (
+  SELECT l.good_id, l.year, MAX(p.price) AS ref_price
+  FROM last_start l JOIN prices p ON p.good_id = l.good_id AND p.date_start = l.d
+  WHERE p.price IS NOT NULL GROUP BY 1, 2
+), est AS (
+  SELECT u.year, u.good_id, u.n_items,
+         COALESCE((SELECT r.ref_price FROM ref r WHERE r.good_id = u.good_id AND r.year < u.year
+                   ORDER BY r.year DESC LIMIT 1),
+                  (SELECT r.ref_price FROM ref r WHERE r.good_id = u.good_id AND r.year > u.year
+                   ORDER BY r.year LIMIT 1)) AS est_price
+  FROM unpriced u
+)
+SELECT year, good_id, n_items, est_price,
+       CAST(CAST(n_items AS DECIMAL(20,0)) * est_price AS DECIMAL(38,2)) AS est_revenue
+FROM est
+"""
+
 # Products with more than one price row in a year.
 REPEATED_PRICES_SQL = """
 SELECT good_id, CAST(year(date_start) AS INTEGER) AS year, COUNT(*) AS n_rows,

@@ -71,3 +71,22 @@ def test_derived_revenue_reports(tables):
     assert ytd[("2017-09", "retail")] == Decimal("20.20") + Decimal("40.40") + Decimal("70.70")
     shares = [r["share"] for r in revenue_share(report).where("month = '2017-06'").collect()]
     assert abs(sum(shares) - 1.0) < 1e-12
+
+
+def test_unpriced_revenue_uses_nearest_year_price(spark, tables):
+    from logyard.plans.quality import unpriced_revenue_estimate
+    from logyard.schemas import SALES_SCHEMAS
+    # Made-up prices: good 2 is priced in 2016 (two rows on its latest date)
+    # and 2019, good 3 only in 2019, good 4 never (good 5 has only a NULL price).
+    prices = spark.createDataFrame([
+        (2, dt.date(2016, 1, 1), Decimal("9.00")), (2, dt.date(2016, 7, 1), Decimal("9.50")),
+        (2, dt.date(2016, 7, 1), Decimal("9.70")), (2, dt.date(2019, 1, 1), Decimal("12.00")),
+        (3, dt.date(2019, 1, 1), Decimal("22.00")), (5, dt.date(2015, 1, 1), None),
+    ], SALES_SCHEMAS["prices"])
+    rows = {(r["year"], r["good_id"]): r for r in
+            unpriced_revenue_estimate(tables.replace(prices=prices)).collect()}
+    assert rows[(2017, 2)]["est_price"] == Decimal("9.70")
+    assert rows[(2018, 2)]["est_price"] == Decimal("9.70")
+    assert rows[(2018, 2)]["est_revenue"] == Decimal("9.70") * 8
+    assert rows[(2018, 3)]["est_price"] == Decimal("22.00")
+    assert rows[(2018, 4)]["est_price"] is None and rows[(2018, 4)]["est_revenue"] is None
