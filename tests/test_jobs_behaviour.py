@@ -12,7 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from logyard import jobs
+from logyard.plans.best_diameter import best_diameter
 from logyard.plans.monthly_revenue import monthly_revenue
+from logyard.plans.weekly_units import weekly_units
 from logyard.plans.quality import split_lines
 from logyard.plans.refresh import MonthlyRevenueStore, refresh_all_reports, save_and_read_back
 from logyard.schemas import ORDER_CONTENTS
@@ -45,6 +47,10 @@ def test_refresh_all_rerun_replaces(spark, sf0001, scratch):
     assert first["report_weekly_units"] == 14
     back = spark.read.parquet(os.path.join(out, "report_monthly_revenue"))
     assert _rows(back) == _rows(monthly_revenue(t))
+    for name, report in (("report_best_diameter", best_diameter(t, 2018)),
+                         ("report_weekly_units", weekly_units(t))):
+        saved = [tuple(r) for r in spark.read.parquet(os.path.join(out, name)).collect()]
+        assert saved == [tuple(r) for r in report.collect()]
 
 
 def test_refresh_all_after_partial_output(spark, sf0001, scratch):

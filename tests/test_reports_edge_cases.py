@@ -90,3 +90,15 @@ def test_unpriced_revenue_uses_nearest_year_price(spark, tables):
     assert rows[(2018, 2)]["est_revenue"] == Decimal("9.70") * 8
     assert rows[(2018, 3)]["est_price"] == Decimal("22.00")
     assert rows[(2018, 4)]["est_price"] is None and rows[(2018, 4)]["est_revenue"] is None
+
+
+def test_reports_derived_from_daily_units_match_the_fixture(spark, tables):
+    from logyard.plans.refresh import (best_diameter_from_days, daily_units,
+                                       monthly_revenue_from_days, weekly_units_from_days)
+    days = daily_units(tables)
+    assert [tuple(r) for r in best_diameter_from_days(tables, days, 2018).collect()] == \
+        EXPECTED_BEST_DIAMETER
+    assert [tuple(r) for r in weekly_units_from_days(
+        tables, days, dt.date(2017, 6, 1), dt.date(2017, 8, 31)).collect()] == EXPECTED_WEEKLY_UNITS
+    assert [tuple(r) for r in monthly_revenue_from_days(tables, days, 10).collect()] == \
+        EXPECTED_MONTHLY_REVENUE
