@@ -38,11 +38,14 @@ def test_sink_replaces_and_keeps_text(spark, scratch):
     assert _rows(back) == _rows(df)
 
 
-def test_refresh_all_rerun_replaces(spark, sf0001, scratch):
+@pytest.mark.parametrize("shared", [True, False])
+def test_refresh_all_rerun_replaces(spark, sf0001, scratch, shared):
     t = load_sales_tables(spark, sf0001)
     out = os.path.join(scratch, "reports")
-    first = {r["report"]: r["n_rows"] for r in refresh_all_reports(spark, t, out).collect()}
-    second = {r["report"]: r["n_rows"] for r in refresh_all_reports(spark, t, out).collect()}
+    first = {r["report"]: r["n_rows"] for r in
+             refresh_all_reports(spark, t, out, shared_pass=shared).collect()}
+    second = {r["report"]: r["n_rows"] for r in
+              refresh_all_reports(spark, t, out, shared_pass=shared).collect()}
     assert first == second
     assert first["report_weekly_units"] == 14
     back = spark.read.parquet(os.path.join(out, "report_monthly_revenue"))
