@@ -14,6 +14,7 @@ import inspect
 
 from logyard import jobs
 from logyard.session import build_session
+from logyard.sources.sinks import save_table
 
 
 def job_names() -> list[str]:
@@ -33,7 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=args.master)
     result = getattr(jobs, args.job)(spark, args.folder)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        save_table(result, args.output)
     else:
         result.show(args.show, truncate=False)
     return 0

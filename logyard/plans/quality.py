@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from logyard.functions import order_year
 from logyard.operators.joins import goods_of_known_type, with_orders
 from logyard.sources.footers import footer_info
+from logyard.sources.sinks import check_replaceable
 from logyard.sources.tables import SalesTables
 
 # Reasons a line cannot count, in the order they are checked.
@@ -43,6 +44,7 @@ def split_lines(spark: SparkSession, t: SalesTables, out_dir: str) -> tuple[Data
     """
     classified = classify_lines(t).withColumn(
         "table", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+    check_replaceable(spark, out_dir)
     classified.write.mode("overwrite").partitionBy("table").parquet(out_dir)
     written = spark.read.schema(
         "order_id bigint, good_id bigint, quantity int, reason string, table string").parquet(out_dir)

@@ -168,3 +168,19 @@ def test_command_line_runner_lists_and_runs_jobs(spark, sf0001, scratch):
     out = os.path.join(scratch, "cli")
     assert main(["report_weekly_units", sf0001, "--output", out]) == 0
     assert spark.read.parquet(out).count() == 14
+
+
+def test_overwrite_refuses_folders_that_are_not_tables(spark, scratch):
+    from logyard.sources.sinks import NotATableFolder, save_table
+    folder = os.path.join(scratch, "not-a-table")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "notes.txt"), "w") as fh:
+        fh.write("kept")
+    df = spark.createDataFrame([(1,)], "x int")
+    with pytest.raises(NotATableFolder):
+        save_table(df, folder)
+    assert os.path.exists(os.path.join(folder, "notes.txt"))
+    table = os.path.join(scratch, "table")
+    save_table(df, table)
+    save_table(df, table)
+    assert spark.read.parquet(table).count() == 1
