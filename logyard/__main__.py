@@ -18,11 +18,13 @@ from logyard.sources.sinks import save_table
 
 
 def job_names() -> list[str]:
+    """Names of the jobs in ``logyard.jobs``."""
     return sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
                   if fn.__module__ == jobs.__name__ and not name.startswith("_"))
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and print or save its result."""
     parser = argparse.ArgumentParser(prog="python -m logyard", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=job_names())

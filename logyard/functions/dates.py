@@ -27,6 +27,7 @@ def ntz_literal(value: dt.date | dt.datetime) -> Column:
 
 
 def date_literal(value: dt.date) -> Column:
+    """A date literal."""
     return F.expr(f"DATE'{value:%Y-%m-%d}'")
 
 

@@ -37,6 +37,7 @@ CLIENT_TYPES = ("retail", "shipyards", "traders")
 
 # Report order: month, then revenue descending with NULL first, then client type.
 def report_order() -> list:
+    """Month, then revenue descending with NULL first, then client type."""
     return [F.col("month").asc_nulls_last(), F.col("revenue").desc_nulls_first(),
             F.col("client_type").asc_nulls_last()]
 

@@ -167,30 +167,37 @@ def catalogue_columns(t: SalesTables) -> DataFrame:
 
 
 def order_years(t: SalesTables) -> DataFrame:
+    """Calendar year of every order."""
     return t.wood_orders.select("id", order_year("ordered_ts").alias("year"))
 
 
 def order_weeks(t: SalesTables) -> DataFrame:
+    """Monday of the week of every order."""
     return t.wood_orders.select("id", week_start("ordered_ts").alias("week"))
 
 
 def order_month_starts(t: SalesTables) -> DataFrame:
+    """First day of the month of every order."""
     return t.wood_orders.select("id", month_start("ordered_ts").alias("month_start"))
 
 
 def order_month_labels(t: SalesTables) -> DataFrame:
+    """'yyyy-MM' label of every order."""
     return t.wood_orders.select("id", month_label("ordered_ts").alias("month"))
 
 
 def order_dates(t: SalesTables) -> DataFrame:
+    """Calendar date of every order, the time of day dropped."""
     return t.wood_orders.select("id", order_date("ordered_ts").alias("order_date"))
 
 
 def goods_whole_lengths(t: SalesTables) -> DataFrame:
+    """Every product's length rounded half away from zero."""
     return t.goods.select("id", round_half_up_int(F.col("length_m")).alias("length_int"))
 
 
 def goods_size_labels(t: SalesTables) -> DataFrame:
+    """Every product's size label, such as '11 m 35 cm'."""
     return t.goods.select("id", size_label(F.col("length_m"), F.col("diameter_cm")).alias("label"))
 
 

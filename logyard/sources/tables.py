@@ -20,6 +20,7 @@ class SchemaMismatch(ValueError):
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where table ``name`` is stored in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -138,6 +139,7 @@ class SalesTables:
         return info[1] if info else None
 
     def is_small(self, name: str) -> bool:
+        """Whether table ``name`` passed its broadcast size check (checked once)."""
         if name not in self._bounded:
             if name in self.CHECKED:
                 self._bounded[name] = row_count_at_most(
@@ -147,6 +149,7 @@ class SalesTables:
         return self._bounded[name]
 
     def broadcast(self, df: DataFrame, *names: str) -> DataFrame:
+        """``df`` hinted for a broadcast join when all named tables are small."""
         return F.broadcast(df) if all(self.is_small(n) for n in names) else df
 
     def lookup_join(self, lines: DataFrame, lookup: DataFrame, key: str, how: str,

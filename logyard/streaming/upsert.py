@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 
 class UpsertTable:
+    """A result table kept as one version per micro-batch, upserted by key."""
+
     def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -26,6 +28,7 @@ class UpsertTable:
         return self.spark.read.schema("version bigint").parquet(f"{self.root}/committed")
 
     def latest_version(self, below: int | None = None) -> int | None:
+        """The newest committed version, optionally below a batch id; None when empty."""
         try:
             versions = self._versions()
             if below is not None:
@@ -37,6 +40,7 @@ class UpsertTable:
             raise
 
     def read(self, version: int | None = None) -> DataFrame:
+        """The table at ``version`` (default: the newest)."""
         if version is None:
             version = self.latest_version()
         if version is None:
