@@ -126,7 +126,7 @@ def _range_count(t: SalesTables) -> int:
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = t.path_of("wood_orders")
     info = footer_info(spark, path) if path else None
-    if info is not None:
+    if info is not None and info[1] is not None:
         n = max(n, -(-info[1] // ORDERS_PER_RANGE))
     return n
 

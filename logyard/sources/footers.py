@@ -20,6 +20,10 @@ from pyspark.sql.types import (BooleanType, DataType, DateType, DecimalType, Dou
 
 _CACHE: dict[tuple, tuple] = {}
 
+# Row counts are summed from at most this many footers; a table with more
+# files reports its row count as unknown (its schema still comes from one).
+MAX_FOOTERS = 256
+
 
 def _local_path(path: str, local_session: bool) -> str | None:
     if path.startswith("file:"):
@@ -71,9 +75,10 @@ def _spark_type(t) -> DataType | None:
     return None
 
 
-def footer_info(spark, path: str) -> tuple[dict[str, DataType | None], int] | None:
-    """Column types and total row count of the Parquet table at ``path``,
-    or None when the driver cannot read it directly or it has no files."""
+def footer_info(spark, path: str) -> tuple[dict[str, DataType | None], int | None] | None:
+    """Column types and total row count (None beyond ``MAX_FOOTERS`` files) of
+    the Parquet table at ``path``, or None when the driver cannot read it
+    directly or it has no files."""
     try:
         import pyarrow.parquet as pq
     except ImportError:
@@ -87,7 +92,9 @@ def footer_info(spark, path: str) -> tuple[dict[str, DataType | None], int] | No
     stamp = tuple((f, st.st_size, st.st_mtime_ns) for f in files for st in [os.stat(f)])
     if stamp not in _CACHE:
         first = pq.ParquetFile(files[0])
-        rows = first.metadata.num_rows + sum(pq.ParquetFile(f).metadata.num_rows
-                                             for f in files[1:])
+        rows = None
+        if len(files) <= MAX_FOOTERS:
+            rows = first.metadata.num_rows + sum(pq.ParquetFile(f).metadata.num_rows
+                                                 for f in files[1:])
         _CACHE[stamp] = ({f.name: _spark_type(f.type) for f in first.schema_arrow}, rows)
     return _CACHE[stamp]

@@ -74,7 +74,7 @@ def row_count_at_most(df: DataFrame, max_rows: int, path: str | None = None) ->
     ``max_rows + 1`` rows per partition and stops.
     """
     info = footer_info(df.sparkSession, path) if path else None
-    if info is not None:
+    if info is not None and info[1] is not None:
         return info[1] <= max_rows
     return df.limit(max_rows + 1).count() <= max_rows
 

@@ -15,3 +15,18 @@ def test_folders_live_under_the_checkpoint_root(spark):
 def test_report_folder_is_stable_per_source(spark):
     assert report_folder(spark, "/data/a", "r") == report_folder(spark, "/data/a/", "r")
     assert report_folder(spark, "/data/a", "r") != report_folder(spark, "/data/b", "r")
+
+
+def test_footer_rows_are_summed_over_files_up_to_a_limit(spark, scratch, monkeypatch):
+    import os
+
+    from logyard.sources import footers
+    path = os.path.join(scratch, "t")
+    spark.range(30).repartition(3).write.parquet(path)
+    types, rows = footers.footer_info(spark, path)
+    assert rows == 30 and "id" in types
+    monkeypatch.setattr(footers, "MAX_FOOTERS", 2)
+    footers._CACHE.clear()
+    types, rows = footers.footer_info(spark, path)
+    assert rows is None and "id" in types
+    assert footers.footer_info(spark, "hdfs://cluster/t") is None
