@@ -11,8 +11,7 @@ Each micro-batch upserts the changed totals into an ``UpsertTable``.
 Cost at scale: a stream-static join reads the static side anew for every
 micro-batch, so the orders lookup scans the orders table per batch. Keep
 micro-batches large (``maxFilesPerTrigger`` or an available-now trigger over
-accumulated files) and store orders sorted by id, so that Parquet row-group
-statistics skip what a batch's order ids cannot match.
+accumulated files) so that the scan is paid for many lines at once.
 """
 
 from __future__ import annotations
