@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 
 from logyard import jobs
 from logyard.session import build_session
@@ -27,7 +28,13 @@ def main(argv: list[str] | None = None) -> int:
     """Parse the arguments, run the job and print or save its result."""
     parser = argparse.ArgumentParser(prog="python -m logyard", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job", choices=job_names())
+    if argv is None:
+        argv = sys.argv[1:]
+    if argv and argv[0] == "--list":
+        print("\n".join(job_names()))
+        return 0
+    parser.add_argument("job", choices=job_names(), metavar="job",
+                        help="job to run (python -m logyard --list shows them)")
     parser.add_argument("folder", help="folder holding the sales tables")
     parser.add_argument("--output", help="save the result as Parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
