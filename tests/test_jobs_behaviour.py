@@ -184,3 +184,11 @@ def test_overwrite_refuses_folders_that_are_not_tables(spark, scratch):
     save_table(df, table)
     save_table(df, table)
     assert spark.read.parquet(table).count() == 1
+
+
+def test_split_lines_rerun_replaces_its_partitions(spark, sf0001, scratch):
+    t = load_sales_tables(spark, sf0001)
+    out = os.path.join(scratch, "lines")
+    split_lines(spark, t, out)
+    clean, quarantine = split_lines(spark, t, out)
+    assert clean.count() + quarantine.count() == t.order_contents.count()
