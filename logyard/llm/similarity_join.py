@@ -33,8 +33,10 @@ from logyard.llm.shingles import shingle_set
 from logyard.llm.tables import bounded_batches, read_table, stored
 
 SHINGLE_WORDS = 5
-#: Fragments into which the global order is cut when overlaps are counted.
-FRAGMENTS = 4
+#: Fragments into which the global order is cut when overlaps are counted, as a
+#: number of leading bits. Within a fragment the next 32 bits stand for a run: for
+#: texts of 500 words, one count in about 10**5 is off by one.
+FRAGMENT_BITS = 3
 #: Runs counted together when looking for frequent ones, and how often one must occur there.
 COUNTED_RUNS, FREQUENT = 2_000_000, 8
 #: Frequent runs known to every worker (16 bytes each). Further ones take the
@@ -149,21 +151,23 @@ def _fragments(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     chosen = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        borders = (np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64(2 ** 64 // FRAGMENTS))
+        count = 2 ** FRAGMENT_BITS
+        borders = np.arange(1, count, dtype=np.uint64) * np.uint64(2 ** 64 // count)
         for batch in bounded_batches(batches, "text", 2_000_000):
             nodes, parts = [], []
             for _, runs in _text_sets(iter([batch])):
                 nodes.append(_node(runs))
-                parts.extend(np.split(runs.view(np.int64), np.searchsorted(runs, borders)))
+                short = (runs << np.uint64(FRAGMENT_BITS)) >> np.uint64(32)
+                parts.extend(np.split(short.astype(np.uint32).view(np.int32), np.searchsorted(runs, borders)))
             offsets = np.cumsum([0] + [len(part) for part in parts], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(np.array(nodes, np.int64), FRAGMENTS)),
-                 pa.array(np.tile(np.arange(FRAGMENTS, dtype=np.int32), len(nodes))),
+                [pa.array(np.repeat(np.array(nodes, np.int64), count)),
+                 pa.array(np.tile(np.arange(count, dtype=np.int32), len(nodes))),
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts)))],
                 names=["node", "fragment", "runs"])
 
     return docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi").mapInArrow(
-        scan, "node bigint, fragment int, runs array<bigint>")
+        scan, "node bigint, fragment int, runs array<int>")
 
 
 def _links(docs: DataFrame, pairs: DataFrame, names: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from logyard.session import fresh_folder
 
 
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table (a file or a folder of part files) of a folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -19,10 +22,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to a fresh folder of the shared checkpoint space and read
-    back: lineage ends there, and a lost executor loses nothing."""
+    back: lineage ends there, and a lost executor loses nothing. The shuffle
+    files of the write are given up once it has ended."""
     spark = df.sparkSession
     path = fresh_folder(spark, purpose)
-    df.write.parquet(path)
+    before = spark.conf.get(_CLEAN_UP, "false")
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
