@@ -38,7 +38,7 @@ SHINGLE_WORDS = 5
 #: texts of 500 words, one count in about 10**5 is off by one.
 FRAGMENT_BITS = 3
 #: Runs counted together when looking for frequent ones, and how often one must occur there.
-COUNTED_RUNS, FREQUENT = 2_000_000, 8
+COUNTED_RUNS, FREQUENT = 6_000_000, 3
 #: Frequent runs known to every worker (16 bytes each). Further ones take the
 #: order of all others, which changes the work but not the result.
 KNOWN_FREQUENT = 500_000
