@@ -23,7 +23,7 @@ from logyard.plans import weekly_units as wu
 from logyard.session import fresh_folder, report_folder
 from logyard.sources.sinks import load_table, save_ordered_report
 from logyard.streaming import reports as st
-from logyard.sources.tables import load_sales_tables, read_table
+from logyard.sources.tables import load_sales_tables, read_table, table_path
 
 
 def _t(spark: SparkSession, folder: str):
@@ -345,13 +345,13 @@ def merge_monthly_revenue(spark: SparkSession, folder: str, cutoff: int | None =
 
 def stream_weekly_units(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the order lines through the weekly units aggregation and return the table."""
-    lines = st.line_stream(spark, folder, file_glob="order_contents.parquet")
+    lines = st.line_stream(spark, table_path(folder, "order_contents")[:-1] + "[t]")
     return st.run_weekly_units(spark, lines, _t(spark, folder), fresh_folder(spark, "weekly-stream"))
 
 
 def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the order lines through the monthly revenue aggregation and return the table."""
-    lines = st.line_stream(spark, folder, file_glob="order_contents.parquet")
+    lines = st.line_stream(spark, table_path(folder, "order_contents")[:-1] + "[t]")
     return st.run_monthly_revenue(spark, lines, _t(spark, folder),
                                fresh_folder(spark, "revenue-stream"))
 

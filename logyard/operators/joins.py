@@ -64,17 +64,24 @@ def hot_key_split_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "
     map-side-combined count; there are at most ``1 / hot_share`` of them, so
     their lookup rows are broadcast and the hot rows of ``big`` are joined in
     place, spread over all tasks. The other rows take an ordinary shuffle
-    join, in which no key is large. ``total_rows`` (for example a stored row
-    count) saves counting ``big``.
+    join, in which no key is large. Rows with a NULL key match nothing: a left
+    join keeps them where they are, other joins drop them. ``total_rows`` (for
+    example a stored row count) saves counting ``big``.
     """
+    without_key = big.where(F.col(key).isNull())
+    big = big.where(F.col(key).isNotNull())
     total = total_rows if total_rows is not None else big.count()
     threshold = max(1, int(total * hot_share))
-    hot = (big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    hot = (big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
            .where(F.col("_n") >= threshold).select(key))
     hot_lookup = lookup.join(F.broadcast(hot), key, "left_semi")
     hot_rows = big.join(F.broadcast(hot), key, "left_semi").join(F.broadcast(hot_lookup), key, how)
     cold_rows = big.join(F.broadcast(hot), key, "left_anti").join(lookup, key, how)
-    return hot_rows.unionByName(cold_rows)
+    joined = hot_rows.unionByName(cold_rows)
+    if how != "left":
+        return joined
+    return joined.unionByName(without_key.select("*", *[
+        F.lit(None).cast(f.dataType).alias(f.name) for f in lookup.schema if f.name != key]))
 
 
 def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str, small: bool,

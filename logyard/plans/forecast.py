@@ -6,7 +6,7 @@ sales, zero-filled on a generated calendar. Each series is then fitted in its
 own task with ``applyInPandas``: additive Holt-Winters smoothing with a
 yearly season when the history holds two full years, Holt's linear trend
 otherwise, with the smoothing constants picked by one-step-ahead error on the
-series itself. A group is one series of at most ``history_weeks`` rows, so
+series itself. A group is one series with a row per week of sales, so
 its size is bounded by the window, not by the data.
 """
 
@@ -97,16 +97,18 @@ def weekly_series(t: SalesTables, last_week: dt.date, history_weeks: int) -> Dat
         grid.wood_type_id, grid.week, F.coalesce(totals.n_items, F.lit(0)).cast("double").alias("n_items"))
 
 
-def forecast_weekly_units(t: SalesTables, horizon: int = 12, history_weeks: int = 156,
+def forecast_weekly_units(t: SalesTables, horizon: int = 12,
                           last_week: dt.date | None = None) -> DataFrame:
     """Forecast units for the ``horizon`` weeks after ``last_week`` (default:
-    the last week with sales), per material and in total."""
-    if last_week is None:
-        top = t.wood_orders.agg(F.max(week_start("ordered_ts"))).first()[0]
-        if top is None:
-            return t.wood_orders.sparkSession.createDataFrame([], FORECAST_SCHEMA)
-        last_week = top
-    series = weekly_series(t, last_week, history_weeks)
+    the last full week with orders), per material and in total, from every
+    week since the first order. Orders at the 1970 default date don't count."""
+    dated = t.wood_orders.where(F.col("ordered_ts") >= F.lit("1970-01-02").cast("timestamp_ntz"))
+    first, full = dated.agg(F.min(week_start("ordered_ts")), F.max(
+        F.date_sub(week_start(F.date_add(F.to_date("ordered_ts"), 1)), 7))).first()
+    last_week = last_week or full
+    if first is None or last_week < first:
+        return t.wood_orders.sparkSession.createDataFrame([], FORECAST_SCHEMA)
+    series = weekly_series(t, last_week, (last_week - first).days // 7 + 1)
 
     def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("week")

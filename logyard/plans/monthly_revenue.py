@@ -185,41 +185,35 @@ def revenue_share(report: DataFrame) -> DataFrame:
     return joined.select("month", "client_type", "revenue", share.alias("share"))
 
 
-# The report as SQL (length over 10, default 'retail').
-MONTHLY_REVENUE_SQL = """
-SELECT month, client_type, CAST(SUM(rev) AS DECIMAL(38,2)) AS revenue
-FROM (
-  SELECT COALESCE(b.client_type, 'retail') AS client_type,
-         strftime(o.ordered_ts, '%Y-%m') AS month,
-         g.length_m,
-         CAST(oc.quantity AS DECIMAL(10,0)) * p.price AS rev
-  FROM wood_orders o
-  JOIN order_contents oc ON o.id = oc.order_id
-  LEFT JOIN buyers b ON b.id = o.client_id
-  JOIN goods g ON oc.good_id = g.id
-  JOIN wood_types wt ON wt.id = g.wood_type_id
-  JOIN prices p ON p.good_id = g.id AND year(o.ordered_ts) = year(p.date_start)
-  WHERE wt.for_ships OR wt.for_houses
-) aux
-WHERE length_m > 10
-GROUP BY month, client_type
-ORDER BY month, revenue DESC NULLS FIRST, client_type
+def _revenue_sql(client_type: str) -> str:
+    """SQL for the report's rows. Logs are summed per buyer, product and month
+    first; a product's prices of a year then apply to the sum, all of them
+    together. ``client_type`` is the expression for a buyer's stored type."""
+    return f"""
+WITH suitable AS (
+  SELECT id AS good_id FROM goods
+  WHERE length_m > 10 AND wood_type_id IN (SELECT id FROM wood_types WHERE for_ships OR for_houses)
+), year_prices AS (
+  SELECT good_id, year(date_start) AS price_year, SUM(price) AS price FROM prices GROUP BY ALL
+), units AS (
+  SELECT client_id, good_id, date_trunc('month', ordered_ts) AS sold, SUM(quantity) AS n
+  FROM order_contents SEMI JOIN suitable USING (good_id)
+  JOIN wood_orders ON wood_orders.id = order_id
+  GROUP BY ALL
+), typed AS (
+  SELECT units.*, (SELECT {client_type} FROM buyers WHERE buyers.id = client_id) AS stored_type FROM units
+)
+SELECT strftime(sold, '%Y-%m') AS month, COALESCE(stored_type, 'retail') AS client_type,
+       CAST(SUM(CAST(n AS DECIMAL(18,0)) * price) AS DECIMAL(38,2)) AS revenue
+FROM typed JOIN year_prices ON year_prices.good_id = typed.good_id AND price_year = year(sold)
+GROUP BY ALL
 """
 
-# The per-pair relation before the length filter.
-REVENUE_LINES_SQL = """
-SELECT COALESCE(b.client_type, 'retail') AS client_type,
-       strftime(o.ordered_ts, '%Y-%m') AS month,
-       g.length_m,
-       CAST(CAST(oc.quantity AS DECIMAL(10,0)) * p.price AS DECIMAL(23,2)) AS rev
-FROM wood_orders o
-JOIN order_contents oc ON o.id = oc.order_id
-LEFT JOIN buyers b ON b.id = o.client_id
-JOIN goods g ON oc.good_id = g.id
-JOIN wood_types wt ON wt.id = g.wood_type_id
-JOIN prices p ON p.good_id = g.id AND year(o.ordered_ts) = year(p.date_start)
-WHERE wt.for_ships OR wt.for_houses
-"""
+
+_REPORT_ORDER = "ORDER BY month, revenue DESC NULLS FIRST, client_type"
+
+# The report as SQL (length over 10, default 'retail').
+MONTHLY_REVENUE_SQL = _revenue_sql("client_type") + _REPORT_ORDER
 
 # Revenue of long ship- or house-grade logs by month and material.
 MONTHLY_REVENUE_BY_WOOD_TYPE_SQL = """
@@ -235,14 +229,12 @@ GROUP BY 1, 2
 """
 
 # The report with client types trimmed and case folded.
-MONTHLY_REVENUE_BY_SEGMENT_SQL = MONTHLY_REVENUE_SQL.replace(
-    "COALESCE(b.client_type, 'retail')",
-    "COALESCE(lower(regexp_replace(b.client_type, '^[\\s\u00a0]+|[\\s\u00a0]+$', '', 'g')), 'retail')")
+MONTHLY_REVENUE_BY_SEGMENT_SQL = _revenue_sql(
+    "lower(regexp_replace(client_type, '^[\\s\u00a0]+|[\\s\u00a0]+$', '', 'g'))") + _REPORT_ORDER
 
 # The report pivoted to one column per client type.
 REVENUE_PIVOT_SQL = """
-WITH r AS (""" + MONTHLY_REVENUE_SQL.replace(
-    "ORDER BY month, revenue DESC NULLS FIRST, client_type", "") + """)
+WITH r AS (""" + _revenue_sql("client_type") + """)
 SELECT month,
        MAX(revenue) FILTER (WHERE client_type = 'retail') AS retail,
        MAX(revenue) FILTER (WHERE client_type = 'shipyards') AS shipyards,
@@ -250,8 +242,7 @@ SELECT month,
 FROM r GROUP BY month ORDER BY month
 """
 
-_REPORT_CTE = "WITH r AS (" + MONTHLY_REVENUE_SQL.replace(
-    "ORDER BY month, revenue DESC NULLS FIRST, client_type", "") + ")\n"
+_REPORT_CTE = "WITH r AS (" + _revenue_sql("client_type") + ")\n"
 
 # The report next to the same month of the previous year.
 REVENUE_YEAR_OVER_YEAR_SQL = _REPORT_CTE + """

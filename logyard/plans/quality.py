@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from logyard.functions import order_year
 from logyard.operators.joins import goods_of_known_type, with_orders
-from logyard.sources.footers import footer_info
 from logyard.sources.sinks import check_replaceable
 from logyard.sources.tables import SalesTables
 
@@ -116,34 +115,21 @@ def repeated_prices(t: SalesTables) -> DataFrame:
 _DAY_US = 86_400_000_000
 
 # Orders per id range of the backdating check: a range is sorted in one task.
-ORDERS_PER_RANGE = 2_000_000
+IDS_PER_RANGE = 1_000_000
 
 
-def _range_count(t: SalesTables) -> int:
-    """Id ranges for the backdating check: the shuffle partition count, or more
-    when the stored row count says ranges would exceed ``ORDERS_PER_RANGE``."""
-    spark = t.wood_orders.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    path = t.path_of("wood_orders")
-    info = footer_info(spark, path) if path else None
-    if info is not None and info[1] is not None:
-        n = max(n, -(-info[1] // ORDERS_PER_RANGE))
-    return n
-
-
-def backdated_orders(t: SalesTables, n_ranges: int | None = None) -> DataFrame:
+def backdated_orders(t: SalesTables, ids_per_range: int = IDS_PER_RANGE) -> DataFrame:
     """Orders whose time lies more than a day before that of the order entered
     just before them (the previous id).
 
     "Previous in id order" is a global order, which a plain window would
-    compute in one task. Instead the orders are range-partitioned by id into
-    balanced ranges; each range finds its predecessors with a window, and the
+    compute in one task. Instead the ids are cut into ranges of a fixed width,
+    which hold at most as many orders since ids are unique; each range finds its predecessors with a window, and the
     first order of each range takes the last order of the nearest non-empty
     range before it, looked up in a table with one row per range.
     """
-    n = n_ranges or _range_count(t)
     orders = t.wood_orders.where(F.col("ordered_ts").isNotNull()).select("id", "ordered_ts")
-    ranged = orders.repartitionByRange(n, "id").withColumn("_range", F.spark_partition_id())
+    ranged = orders.withColumn("_range", F.floor(F.col("id") / ids_per_range))
     w = Window.partitionBy("_range").orderBy("id")
     within = ranged.select("id", "ordered_ts", "_range",
                            F.lag("id").over(w).alias("prev_id"),

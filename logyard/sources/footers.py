@@ -20,10 +20,6 @@ from pyspark.sql.types import (BooleanType, DataType, DateType, DecimalType, Dou
 
 _CACHE: dict[tuple, tuple] = {}
 
-# Row counts are summed from at most this many footers; a table with more
-# files reports its row count as unknown (its schema still comes from one).
-MAX_FOOTERS = 256
-
 
 def _local_path(path: str, local_session: bool) -> str | None:
     if path.startswith("file:"):
@@ -76,9 +72,9 @@ def _spark_type(t) -> DataType | None:
 
 
 def footer_info(spark, path: str) -> tuple[dict[str, DataType | None], int | None] | None:
-    """Column types and total row count (None beyond ``MAX_FOOTERS`` files) of
-    the Parquet table at ``path``, or None when the driver cannot read it
-    directly or it has no files."""
+    """Column types and total row count over all files of the Parquet table at
+    ``path``, or None when the driver cannot read it directly or it has no
+    files. A column stored with several types has the type None."""
     try:
         import pyarrow.parquet as pq
     except ImportError:
@@ -91,10 +87,12 @@ def footer_info(spark, path: str) -> tuple[dict[str, DataType | None], int | Non
         return None
     stamp = tuple((f, st.st_size, st.st_mtime_ns) for f in files for st in [os.stat(f)])
     if stamp not in _CACHE:
-        first = pq.ParquetFile(files[0])
-        rows = None
-        if len(files) <= MAX_FOOTERS:
-            rows = first.metadata.num_rows + sum(pq.ParquetFile(f).metadata.num_rows
-                                                 for f in files[1:])
-        _CACHE[stamp] = ({f.name: _spark_type(f.type) for f in first.schema_arrow}, rows)
+        types, rows = None, 0
+        for name in files:
+            with pq.ParquetFile(name) as file:
+                rows += file.metadata.num_rows
+                own = {f.name: _spark_type(f.type) for f in file.schema_arrow}
+            types = own if types is None else {
+                column: kind if own.get(column) == kind else None for column, kind in types.items()}
+        _CACHE[stamp] = (types, rows)
     return _CACHE[stamp]

@@ -7,6 +7,8 @@ the Parquet scan, so a job that needs two columns reads two columns.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -43,12 +45,17 @@ def read_declared(spark: SparkSession, path: str, schema: StructType,
     With ``verify`` the stored footer schema is compared with the declared one
     first, so a type change in the export fails here instead of being widened
     or nulled silently by the reader. Footers on a local file system are read
-    directly; elsewhere Spark infers the stored schema (a small job).
+    directly; elsewhere Spark merges the schemas of all files (a distributed job).
     """
     if verify:
         info = footer_info(spark, path)
         if info is None:
-            stored = spark.read.parquet(path).schema
+            try:
+                stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+            except (PySparkException, Py4JJavaError) as err:
+                if "MERGE" not in str(err).upper():
+                    raise
+                raise SchemaMismatch(f"{path}: the files differ in a column's type") from err
             check_stored_types({f.name: f.dataType for f in stored.fields}, schema, path)
         else:
             check_stored_types(info[0], schema, path)
@@ -70,13 +77,12 @@ def row_count_at_most(df: DataFrame, max_rows: int, path: str | None = None) ->
     """Whether ``df`` holds at most ``max_rows`` rows.
 
     The stored row count from the Parquet footers answers without a job when
-    the table's ``path`` is given and readable; otherwise a job reads at most
-    ``max_rows + 1`` rows per partition and stops.
+    the table's ``path`` is given and readable; otherwise a job counts them.
     """
     info = footer_info(df.sparkSession, path) if path else None
     if info is not None and info[1] is not None:
         return info[1] <= max_rows
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 class SalesTables:

@@ -31,15 +31,14 @@ WEEKLY_SCHEMA = "week date, n_items bigint"
 MONTHLY_SCHEMA = "month string, client_type string, revenue decimal(38,2)"
 
 
-def line_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
+def line_stream(spark: SparkSession, path: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Order lines arriving as Parquet files in ``folder``, with the declared schema."""
+    """Order lines arriving as Parquet files, with the declared schema. ``path``
+    is a folder, or a pattern, which may also match a single file."""
     reader = spark.readStream.schema(ORDER_CONTENTS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def weekly_unit_changes(lines: DataFrame, t: SalesTables) -> DataFrame:

@@ -38,14 +38,13 @@ def test_sink_replaces_and_keeps_text(spark, scratch):
     assert _rows(back) == _rows(df)
 
 
-@pytest.mark.parametrize("shared", [True, False])
-def test_refresh_all_rerun_replaces(spark, sf0001, scratch, shared):
+def test_refresh_all_rerun_replaces(spark, sf0001, scratch):
     t = load_sales_tables(spark, sf0001)
     out = os.path.join(scratch, "reports")
     first = {r["report"]: r["n_rows"] for r in
-             refresh_all_reports(spark, t, out, shared_pass=shared).collect()}
+             refresh_all_reports(spark, t, out).collect()}
     second = {r["report"]: r["n_rows"] for r in
-              refresh_all_reports(spark, t, out, shared_pass=shared).collect()}
+              refresh_all_reports(spark, t, out).collect()}
     assert first == second
     assert first["report_weekly_units"] == 14
     back = spark.read.parquet(os.path.join(out, "report_monthly_revenue"))
@@ -192,3 +191,22 @@ def test_split_lines_rerun_replaces_its_partitions(spark, sf0001, scratch):
     split_lines(spark, t, out)
     clean, quarantine = split_lines(spark, t, out)
     assert clean.count() + quarantine.count() == t.order_contents.count()
+
+
+def test_streams_read_tables_kept_as_folders(spark, sf0001, scratch):
+    from logyard import jobs
+    from logyard.schemas import SALES_SCHEMAS
+    for name in SALES_SCHEMAS:
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    weeks = _rows(jobs.stream_weekly_units(spark, scratch))
+    assert weeks and weeks == _rows(jobs.stream_weekly_units(spark, sf0001))
+
+
+def test_a_reload_of_the_revenue_store_becomes_current(spark, sf0001, scratch):
+    from logyard.plans.refresh import MonthlyRevenueStore
+    t = load_sales_tables(spark, sf0001)
+    store = MonthlyRevenueStore(spark, scratch)
+    store.initial_load(t.replace(order_contents=t.order_contents.limit(0)), 10 ** 12)
+    assert store.read().count() == 0
+    store.initial_load(t, 10 ** 12)
+    assert _rows(store.read()) == _rows(monthly_revenue(t))

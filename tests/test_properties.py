@@ -106,10 +106,10 @@ def brute_force_backdated(rows):
 
 
 @settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=ORDER_ROWS, n_ranges=st.integers(1, 6))
+@given(rows=ORDER_ROWS, ids_per_range=st.sampled_from([1, 3, 10, 1000]))
 @example(rows=[(1, 2 * 86_400), (2, 86_400), (3, 0), (4, None), (9, 86_400 * 3), (10, 86_400 * 2 - 1)],
-         n_ranges=3)
-def test_backdated_orders_match_a_sequential_pass(spark, rows, n_ranges):
+         ids_per_range=3)
+def test_backdated_orders_match_a_sequential_pass(spark, rows, ids_per_range):
     import datetime as dt
 
     from logyard.plans.quality import backdated_orders
@@ -118,5 +118,5 @@ def test_backdated_orders_match_a_sequential_pass(spark, rows, n_ranges):
         [(i, 1, None if s is None else base + dt.timedelta(seconds=s), None) for i, s in rows],
         SALES_SCHEMAS["wood_orders"])
     t = edge_tables(spark).replace(wood_orders=orders)
-    got = backdated_orders(t, n_ranges).collect()
+    got = backdated_orders(t, ids_per_range).collect()
     assert Counter(tuple(r) for r in got) == brute_force_backdated(rows)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from logyard.session import checkpoint_root, fresh_folder, report_folder
 
 
@@ -17,16 +19,18 @@ def test_report_folder_is_stable_per_source(spark):
     assert report_folder(spark, "/data/a", "r") != report_folder(spark, "/data/b", "r")
 
 
-def test_footer_rows_are_summed_over_files_up_to_a_limit(spark, scratch, monkeypatch):
+def test_footers_cover_every_file(spark, scratch):
     import os
 
+    from pyspark.sql.types import StructType
+
     from logyard.sources import footers
+    from logyard.sources.tables import SchemaMismatch, read_declared
     path = os.path.join(scratch, "t")
     spark.range(30).repartition(3).write.parquet(path)
     types, rows = footers.footer_info(spark, path)
     assert rows == 30 and "id" in types
-    monkeypatch.setattr(footers, "MAX_FOOTERS", 2)
-    footers._CACHE.clear()
-    types, rows = footers.footer_info(spark, path)
-    assert rows is None and "id" in types
+    spark.range(5).selectExpr("cast(id as int) as id").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        read_declared(spark, path, StructType.fromDDL("id bigint"))
     assert footers.footer_info(spark, "hdfs://cluster/t") is None
