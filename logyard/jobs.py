@@ -7,6 +7,10 @@ These are what a scheduler or notebook calls; the functions they wrap take
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from logyard.plans import best_diameter as bd
 from logyard.plans import estimates as est
 from logyard.plans import forecast as fc
 from logyard.plans import monthly_revenue as mr
+from logyard.plans import purchases as pu
 from logyard.plans import quality as dq
 from logyard.plans import relations as rel
 from logyard.plans import refresh as rf
@@ -32,29 +37,62 @@ def _t(spark: SparkSession, folder: str):
 
 # --- the three reports -------------------------------------------------------
 
-def _saved_report(spark: SparkSession, folder: str, name: str, report: DataFrame) -> DataFrame:
-    """Save ``report`` to its stable folder (replacing the last run) and return
-    the rows as read back, in report order."""
-    path = report_folder(spark, folder, name)
+def _label(parameters: dict) -> str:
+    return ",".join(f"{name}={value}" for name, value in parameters.items())
+
+
+def _saved_report(spark: SparkSession, folder: str, name: str, report: DataFrame,
+                  **parameters) -> DataFrame:
+    """Save ``report`` to the stable folder of its name and parameters (replacing
+    the last run with the same ones) and return the rows as read back, in report order."""
+    path = report_folder(spark, folder, f"{name}/{quote(_label(parameters), safe='=,')}")
     save_ordered_report(report, path)
     return load_table(spark, path, report.schema)
 
 
-def report_best_diameter(spark: SparkSession, folder: str) -> DataFrame:
-    """Best-selling diameter per log length in 2018, saved as a labelled report table."""
+def report_best_diameter(spark: SparkSession, folder: str, year: int = 2018) -> DataFrame:
+    """Best-selling diameter per log length in a year, saved as a labelled report table."""
     return _saved_report(spark, folder, "report_best_diameter",
-                         bd.best_diameter(_t(spark, folder), 2018))
+                         bd.best_diameter(_t(spark, folder), year), year=year)
 
 
-def report_weekly_units(spark: SparkSession, folder: str) -> DataFrame:
-    """Units per week of summer 2017 (empty weeks 0) with weekly change, saved as a table."""
-    return _saved_report(spark, folder, "report_weekly_units", wu.weekly_units(_t(spark, folder)))
+def report_weekly_units(spark: SparkSession, folder: str, start: dt.date = wu.SUMMER_START,
+                        end: dt.date = wu.SUMMER_END) -> DataFrame:
+    """Units per week of a date range (empty weeks 0) with weekly change, saved as a table."""
+    return _saved_report(spark, folder, "report_weekly_units",
+                         wu.weekly_units(_t(spark, folder), start, end), start=start, end=end)
 
 
-def report_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue by month and client type of long ship- or house-grade logs, saved as a table."""
+def report_monthly_revenue(spark: SparkSession, folder: str, length_over=10,
+                           default_type: str = mr.DEFAULT_CLIENT_TYPE) -> DataFrame:
+    """Revenue by month and client type of ship- or house-grade logs over a length, saved as a table."""
     return _saved_report(spark, folder, "report_monthly_revenue",
-                         mr.monthly_revenue(_t(spark, folder)))
+                         mr.monthly_revenue(_t(spark, folder), length_over, default_type),
+                         length_over=length_over, default_type=default_type)
+
+
+#: Reports with their parameters, as ``save_report_runs`` saves them by default.
+REPORT_RUNS = [
+    (report_best_diameter, {"year": 2017}),
+    (report_best_diameter, {"year": 2018}),
+    (report_weekly_units, {"start": dt.date(2017, 6, 1), "end": dt.date(2017, 8, 31)}),
+    (report_weekly_units, {"start": dt.date(2018, 6, 1), "end": dt.date(2018, 8, 31)}),
+    (report_monthly_revenue, {"length_over": 10, "default_type": "retail"}),
+    (report_monthly_revenue, {"length_over": 5, "default_type": "retail"}),
+]
+
+
+def save_report_runs(spark: SparkSession, folder: str, runs=None) -> DataFrame:
+    """Save several reports, each with its parameters in a table of its own, and
+    list them with their row counts and the sum of their units or revenue."""
+    listed = []
+    for report, parameters in runs or REPORT_RUNS:
+        saved = report(spark, folder, **parameters)
+        summed = "revenue" if "revenue" in saved.columns else "n_items"
+        listed.append(saved.agg(F.count("*").alias("n_rows"), F.sum(summed).cast("decimal(38,2)").alias("total"))
+                      .select(F.lit(report.__name__).alias("report"),
+                              F.lit(_label(parameters)).alias("parameters"), "n_rows", "total"))
+    return reduce(DataFrame.unionByName, listed)
 
 
 # --- report variants and derived reports -------------------------------------
@@ -156,6 +194,23 @@ def top_goods_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return rv.top_goods_by_revenue(_t(spark, folder), 10)
 
 
+# --- purchases ---------------------------------------------------------------
+
+def value_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What each order comes to at the prices in force on its day."""
+    return pu.order_values(_t(spark, folder))
+
+
+def buyer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many buyers of each first month order again in later months."""
+    return pu.buyer_retention(_t(spark, folder))
+
+
+def goods_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Products bought in the same order, how often, and how far above chance."""
+    return pu.goods_bought_together(_t(spark, folder))
+
+
 # --- base relations ----------------------------------------------------------
 
 def scan_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -369,8 +424,8 @@ def approx_quantity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_goods(spark: SparkSession, folder: str) -> DataFrame:
-    """The 20 products on the most order lines, with their line counts."""
-    return est.most_frequent_goods(_t(spark, folder), 20)
+    """The products on at least one order line in a hundred, with their line counts."""
+    return est.most_frequent_goods(_t(spark, folder))
 
 
 def forecast_weekly_units(spark: SparkSession, folder: str) -> DataFrame:

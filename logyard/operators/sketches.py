@@ -38,13 +38,14 @@ def approx_quantiles(df: DataFrame, keys: Sequence, col: str,
     return out.select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def frequent_values(df: DataFrame, col: str, k: int, name: str = "n") -> DataFrame:
-    """The ``k`` most frequent non-NULL values of ``col`` with their counts.
+def frequent_values(df: DataFrame, col: str, share: float, name: str = "n") -> DataFrame:
+    """The non-NULL values of ``col`` on at least ``share`` of its non-NULL rows,
+    with their counts.
 
-    Counts come from a hash aggregate with map-side combining: each task
-    sends one row per distinct value, so the result is exact (error 0, which
-    meets any error bound) and costs one shuffle of the distinct values. The
-    final top-k is a bounded ``takeOrdered`` of ``k`` rows.
+    Counts come from a hash aggregate with map-side combining: each task sends
+    one row per distinct value, so the result is exact and costs one shuffle of
+    the distinct values.
     """
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(name))
-    return counts.orderBy(F.col(name).desc(), F.col(col).asc()).limit(k)
+    total = counts.agg(F.sum(name).alias("total")).scalar()
+    return counts.where(F.col(name) >= share * total)

@@ -27,6 +27,6 @@ def quantity_percentiles(t: SalesTables, accuracy: int = 10_000) -> DataFrame:
                             ["p50", "p90", "p99"], accuracy)
 
 
-def most_frequent_goods(t: SalesTables, k: int = 20) -> DataFrame:
-    """The ``k`` products on the most order lines, with their line counts."""
-    return frequent_values(t.order_contents.select("good_id"), "good_id", k, "n_lines")
+def most_frequent_goods(t: SalesTables, share: float = 0.01) -> DataFrame:
+    """The products on at least ``share`` of the order lines, with their line counts."""
+    return frequent_values(t.order_contents.select("good_id"), "good_id", share, "n_lines")

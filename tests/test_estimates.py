@@ -48,7 +48,7 @@ def test_frequent_goods(spark, request, folder):
     exact = dict(con.execute(
         "SELECT good_id, COUNT(*) FROM order_contents WHERE good_id IS NOT NULL GROUP BY 1").fetchall())
     got = {r["good_id"]: r["n_lines"] for r in jobs.approx_top_goods(spark, path).collect()}
-    assert len(got) <= 20
+    assert all(exact[good] >= 0.005 * n_total for good in got)
     for good, n in exact.items():
         if n >= 0.01 * n_total:
             assert good in got
