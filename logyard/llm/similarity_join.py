@@ -15,7 +15,9 @@ joins two documents that other links have joined already.
    across components, unless the run's rank in both sets rules a link out.
 
 A comparison cuts the order into fragments, counts each fragment's overlap by
-itself, and sums the counts per pair.
+itself, and sums the counts per pair. Pairs that cannot link are left out before:
+every set has a row of parity bits, one per group of runs, and two sets differ in
+at least as many runs as their bits differ.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logyard.llm.components import connected_components
@@ -42,6 +44,8 @@ COUNTED_RUNS, FREQUENT = 6_000_000, 3
 #: Frequent runs known to every worker (16 bytes each). Further ones take the
 #: order of all others, which changes the work but not the result.
 KNOWN_FREQUENT = 500_000
+#: 64-bit words of parity bits per set.
+PARITY_WORDS = 16
 #: Document ids sent to every worker rather than joined.
 BROADCAST_IDS = 3_000_000
 
@@ -53,6 +57,21 @@ def _node(runs: np.ndarray) -> int:
                .astype(np.uint64).view(np.int64))
 
 
+def _parity(runs: np.ndarray) -> bytes:
+    """For each group of runs with equal last bits, whether the set holds an odd number of them."""
+    groups = 64 * PARITY_WORDS
+    counts = np.bincount((runs % np.uint64(groups)).astype(np.int64), minlength=groups)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
+def _may_link(x: str, y: str) -> Column:
+    """Whether two sets, given as prefixes of ``size`` and ``parity``, differ in few
+    enough runs to link, as far as their parity bits tell. Linked sets differ in a
+    seventh of their sizes' sum at most."""
+    differing = " + ".join(f"bit_count({x}parity[{i}] ^ {y}parity[{i}])" for i in range(PARITY_WORDS))
+    return F.expr(f"7 * ({differing}) <= {x}size + {y}size")
+
+
 def _text_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     for batch in bounded_batches(batches, "text"):
         for doc_id, text in zip(batch["doc_id"].to_pylist(),
@@ -64,12 +83,15 @@ def _nodes_and_frequent(docs: DataFrame) -> DataFrame:
     """One pass over the texts: a row per document with its node and set size,
     and rows without document for runs that are frequent in a stretch of texts."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(ids, nodes, sizes):
+        def rows(ids, nodes, sizes, bits=None):
+            words = None if bits is None else pa.FixedSizeListArray.from_arrays(
+                pa.array(np.frombuffer(b"".join(bits), np.int64)), PARITY_WORDS).cast(pa.list_(pa.int64()))
             return pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64())],
-                names=["doc_id", "node", "size"])
+                [pa.array(ids, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
+                 pa.nulls(len(ids), pa.list_(pa.int64())) if words is None else words],
+                names=["doc_id", "node", "size", "parity"])
 
-        ids, nodes, sizes, held, seen = [], [], [], [], set()
+        ids, nodes, sizes, bits, held, seen = [], [], [], [], [], set()
 
         def counted():
             runs, counts = np.unique(np.concatenate(held), return_counts=True)
@@ -81,18 +103,20 @@ def _nodes_and_frequent(docs: DataFrame) -> DataFrame:
             ids.append(doc_id)
             nodes.append(node)
             sizes.append(len(runs))
+            bits.append(_parity(runs))
             if node not in seen:
                 seen.add(node)
                 held.append(runs)
             if sum(sizes) >= COUNTED_RUNS:
-                yield rows(ids, nodes, sizes)
+                yield rows(ids, nodes, sizes, bits)
                 yield counted()
-                ids, nodes, sizes, held, seen = [], [], [], [], set()
+                ids, nodes, sizes, bits, held, seen = [], [], [], [], [], set()
         if ids:
-            yield rows(ids, nodes, sizes)
+            yield rows(ids, nodes, sizes, bits)
             yield counted()
 
-    return docs.select("doc_id", "text").mapInArrow(scan, "doc_id bigint, node bigint, size bigint")
+    return docs.select("doc_id", "text").mapInArrow(
+        scan, "doc_id bigint, node bigint, size bigint, parity array<bigint>")
 
 
 def _frequent_runs(counted: DataFrame) -> Broadcast:
@@ -171,19 +195,15 @@ def _fragments(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _links(docs: DataFrame, pairs: DataFrame, names: DataFrame) -> DataFrame:
-    """The pairs of nodes (``a``, ``b``) whose sets are similar enough. ``names``
-    gives a document and the set size of each node."""
-    pairs = stored(pairs, "candidate-pairs")
+    """The pairs of nodes (``a``, ``b``, with the sizes of their sets) that are
+    similar enough. ``names`` gives a document of each node."""
     ends = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
     sets = stored(_fragments(docs, names.join(ends, "node", "left_semi").select("doc_id")),
                   "compared-sets")
-    sizes = names.select("node", "size")
     overlaps = pairs.join(sets.withColumnsRenamed({"node": "a", "runs": "a_runs"}), "a") \
         .join(sets.withColumnsRenamed({"node": "b", "runs": "b_runs"}), ["b", "fragment"]) \
-        .select("a", "b", F.size(F.array_intersect("a_runs", "b_runs")).alias("shared"))
-    return overlaps.groupBy("a", "b").agg(F.sum("shared").alias("shared")) \
-        .join(sizes.withColumnsRenamed({"node": "a", "size": "a_size"}), "a") \
-        .join(sizes.withColumnsRenamed({"node": "b", "size": "b_size"}), "b") \
+        .select("a", "b", "a_size", "b_size", F.size(F.array_intersect("a_runs", "b_runs")).alias("shared"))
+    return overlaps.groupBy("a", "b", "a_size", "b_size").agg(F.sum("shared").alias("shared")) \
         .where("100 * shared >= 75 * (a_size + b_size - shared)").select("a", "b")
 
 
@@ -198,12 +218,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     counted = stored(_nodes_and_frequent(docs), "document-sets")
     sized = counted.where("doc_id is not null")
     names = stored(sized.where("size > 0").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("size").alias("size")), "distinct-sets")
+        F.min("doc_id").alias("doc_id"), F.first("parity").alias("parity")), "distinct-sets")
+    bits = names.select("node", "parity")
     shared = stored(_shared_runs(_first_runs(docs, _frequent_runs(counted))), "shared-runs")
 
     near_sizes = "4 * least({0}, {1}) >= 3 * greatest({0}, {1})"
     led = shared.where("lead <> node").where(near_sizes.format("size", "lead_size")).select(
-        F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
+        F.col("lead").alias("a"), F.col("node").alias("b"),
+        F.col("lead_size").alias("a_size"), F.col("size").alias("b_size")).distinct()
+    led = stored(led.join(bits.withColumnsRenamed({"node": "a", "parity": "a_parity"}), "a")
+                 .join(bits.withColumnsRenamed({"node": "b", "parity": "b_parity"}), "b")
+                 .where(_may_link("a_", "b_")).select("a", "b", "a_size", "b_size"), "candidate-pairs")
     links = stored(_links(docs, led, names), "links")
     joined = connected_components(links)
 
@@ -213,7 +238,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     placed = stored(placed.drop("lead", "lead_size"), "placed-runs")
     apart = placed.groupBy("run").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                       F.count("*").alias("n")).where("low <> high and n > 2").select("run")
-    left = placed.join(apart, "run", "left_semi")
+    left = placed.join(apart, "run", "left_semi").join(bits, "node")
     x, y = left.alias("x"), left.alias("y")
     # Runs shared before this one are among the shared runs of both; those after it
     # are at most the rest of the smaller set.
@@ -222,9 +247,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     across = x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.node") < F.col("y.node"))
                     & (F.col("x.component") != F.col("y.component"))
                     & F.expr(near_sizes.format("x.size", "y.size"))
-                    & (7 * at_most >= 3 * (F.col("x.size") + F.col("y.size")))) \
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct() \
+                    & (7 * at_most >= 3 * (F.col("x.size") + F.col("y.size")))
+                    & _may_link("x.", "y.")) \
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"),
+                F.col("x.size").alias("a_size"), F.col("y.size").alias("b_size")).distinct() \
         .join(led, ["a", "b"], "left_anti")
+    across = stored(across, "candidate-pairs")
     joined = connected_components(links.union(_links(docs, across, names)))
 
     labelled = stored(sized.join(joined, "node", "left").select(
