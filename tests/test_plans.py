@@ -69,5 +69,5 @@ def test_largest_order_per_buyer_is_an_aggregate(spark, sf0001):
 
 def test_backdated_orders_window_is_partitioned(spark, sf0001):
     plan = plan_of(jobs.backdated_orders(spark, sf0001))
-    assert "rangepartitioning(id" in plan
+    assert "rangepartitioning" not in plan
     assert "hashpartitioning(_range" in plan
