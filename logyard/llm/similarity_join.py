@@ -9,10 +9,12 @@ joins two documents that other links have joined already.
 2. The runs have one global order: those seen often last, the others by hash.
    Two linked sets share one of their first runs in that order (a quarter of
    each set), so only those are shuffled.
-3. Every node is compared with the smallest node at each of its first runs,
-   which joins a group of near copies in as many comparisons as it has members.
+3. The nodes of each first run are put in one of a few random orders, and every
+   node is compared with the first one and the one before it. That joins a group of
+   near copies in a few comparisons per member, even if many pairs are too far apart.
 4. Where a run still has nodes of several components, the nodes are compared
-   across components, unless the run's rank in both sets rules a link out.
+   across components: once per pair, at the first run that both have, and only if
+   that run stands early enough in both sets.
 
 A comparison cuts the order into fragments, counts each fragment's overlap by
 itself, and sums the counts per pair. Pairs that cannot link are left out before:
@@ -46,6 +48,10 @@ COUNTED_RUNS, FREQUENT = 6_000_000, 3
 KNOWN_FREQUENT = 500_000
 #: 64-bit words of parity bits per set.
 PARITY_WORDS = 16
+#: Random orders of nodes, dealt to runs by hash.
+ORDERS = 4
+#: Shared runs before a run at which a pair is looked for, to tell whether it was found there already.
+EARLIER_RUNS = 4
 #: Document ids sent to every worker rather than joined.
 BROADCAST_IDS = 3_000_000
 
@@ -160,13 +166,16 @@ def _first_runs(docs: DataFrame, frequent: Broadcast) -> DataFrame:
 
 
 def _shared_runs(first: DataFrame) -> DataFrame:
-    """The first runs that several nodes have, each with its smallest node."""
-    run = Window.partitionBy("run").orderBy("node")
+    """The first runs that several nodes have. Each has its nodes in one of a few
+    random orders; a row names the first of them (``lead``) and the one ``before``."""
+    order = F.xxhash64("node", F.pmod("run", F.lit(ORDERS)))
+    run = Window.partitionBy("run").orderBy(order, "node")
     whole = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return first.select(
         "*", F.first("node").over(whole).alias("lead"), F.first("size").over(whole).alias("lead_size"),
-        F.last("node").over(whole).alias("last"), F.lag("node").over(run).alias("before")) \
-        .where("lead <> last and (before is null or before <> node)").drop("last", "before")
+        F.last("node").over(whole).alias("last"), F.lag("node").over(run).alias("before"),
+        F.lag("size").over(run).alias("before_size")) \
+        .where("lead <> last and (before is null or before <> node)").drop("last")
 
 
 def _fragments(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -223,36 +232,36 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     shared = stored(_shared_runs(_first_runs(docs, _frequent_runs(counted))), "shared-runs")
 
     near_sizes = "4 * least({0}, {1}) >= 3 * greatest({0}, {1})"
-    led = shared.where("lead <> node").where(near_sizes.format("size", "lead_size")).select(
-        F.col("lead").alias("a"), F.col("node").alias("b"),
-        F.col("lead_size").alias("a_size"), F.col("size").alias("b_size")).distinct()
-    led = stored(led.join(bits.withColumnsRenamed({"node": "a", "parity": "a_parity"}), "a")
-                 .join(bits.withColumnsRenamed({"node": "b", "parity": "b_parity"}), "b")
-                 .where(_may_link("a_", "b_")).select("a", "b", "a_size", "b_size"), "candidate-pairs")
-    links = stored(_links(docs, led, names), "links")
+    partners = [shared.where(near_sizes.format("size", f"{partner}_size")).select(
+        F.col(partner).alias("a"), F.col("node").alias("b"),
+        F.col(f"{partner}_size").alias("a_size"), F.col("size").alias("b_size")) for partner in ("lead", "before")]
+    near = partners[0].union(partners[1]).where("a <> b").distinct()
+    near = stored(near.join(bits.withColumnsRenamed({"node": "a", "parity": "a_parity"}), "a")
+                  .join(bits.withColumnsRenamed({"node": "b", "parity": "b_parity"}), "b")
+                  .where(_may_link("a_", "b_")).select("a", "b", "a_size", "b_size"), "candidate-pairs")
+    links = stored(_links(docs, near, names), "links")
     joined = connected_components(links)
 
-    placed = shared.join(joined, "node", "left").withColumn(
-        "component", F.coalesce("component", "node")).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("node").orderBy("place")) - 1)
-    placed = stored(placed.drop("lead", "lead_size"), "placed-runs")
-    apart = placed.groupBy("run").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                      F.count("*").alias("n")).where("low <> high and n > 2").select("run")
-    left = placed.join(apart, "run", "left_semi").join(bits, "node")
+    earlier = Window.partitionBy("node").orderBy("place").rowsBetween(-EARLIER_RUNS, -1)
+    placed = stored(shared.join(joined, "node", "left").select(
+        "run", "node", "size", "place", F.coalesce("component", "node").alias("component"),
+        F.collect_list("run").over(earlier).alias("earlier")), "placed-runs")
+    # Where a run has two nodes only, they have been compared.
+    mixed_runs = placed.groupBy("run").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.count("*").alias("n")).where("low <> high and n > 2").select("run")
+    left = placed.join(mixed_runs, "run", "left_semi").join(bits, "node")
     x, y = left.alias("x"), left.alias("y")
-    # Runs shared before this one are among the shared runs of both; those after it
-    # are at most the rest of the smaller set.
-    at_most = F.least("x.rank", "y.rank") + 1 + F.least(F.expr("x.size - x.place - 1"),
-                                                        F.expr("y.size - y.place - 1"))
-    across = x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.node") < F.col("y.node"))
-                    & (F.col("x.component") != F.col("y.component"))
-                    & F.expr(near_sizes.format("x.size", "y.size"))
-                    & (7 * at_most >= 3 * (F.col("x.size") + F.col("y.size")))
-                    & _may_link("x.", "y.")) \
+    # At the first run that two sets share, they can have no more in common than what follows.
+    at_most = F.expr("least(x.size - x.place, y.size - y.place)")
+    met = x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.node") < F.col("y.node"))
+                 & (F.col("x.component") != F.col("y.component"))
+                 & F.expr(near_sizes.format("x.size", "y.size"))
+                 & (7 * at_most >= 3 * (F.col("x.size") + F.col("y.size")))
+                 & ~F.arrays_overlap("x.earlier", "y.earlier") & _may_link("x.", "y.")) \
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"),
-                F.col("x.size").alias("a_size"), F.col("y.size").alias("b_size")).distinct() \
-        .join(led, ["a", "b"], "left_anti")
-    across = stored(across, "candidate-pairs")
+                F.col("x.size").alias("a_size"), F.col("y.size").alias("b_size"))
+    across = stored(met.distinct().join(near, ["a", "b"], "left_anti"), "candidate-pairs")
     joined = connected_components(links.union(_links(docs, across, names)))
 
     labelled = stored(sized.join(joined, "node", "left").select(
