@@ -41,7 +41,17 @@ def texts():
     return odd + [" ".join(base)] * 3 + [" ".join(x) for x in near] + [" ".join(_prose(rng, 90)) for _ in range(9)]
 
 
-def test_similar_documents_match_all_pairs(spark, texts):
+def _drifted(rng):
+    """Short near copies of one text, of which about half the pairs are similar enough."""
+    base = _prose(rng, 70)
+    return [" ".join(rng.choice(["x", "y"]) if i in edits else word for i, word in enumerate(base))
+            for edits in (set(rng.sample(range(70), 2)) for _ in range(150))]
+
+
+@pytest.mark.parametrize("drifted", [False, True])
+def test_similar_documents_match_all_pairs(spark, texts, drifted):
+    texts = _drifted(random.Random(9)) if drifted else texts
+
     def shingles(text):
         words = (text or "").encode().lower().split()
         return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
@@ -101,7 +111,7 @@ def test_benchmark_passes_merge(spark, monkeypatch):
     assert rows() == once
 
 
-def test_byte_pairs_equal_the_reference_encoder(spark, texts):
+def test_byte_pairs_equal_plain_merging(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.VOCABULARY_FILE)
     ranks = {token: rank for rank, token in enumerate(byte_pairs.read_ranks(path))}
     plain = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
