@@ -215,6 +215,37 @@ def test_only_later_passages_are_removed(spark):
     assert got == {0: texts[0], 1: own[1] + own[2], 2: own[3], 3: None, 4: "", 5: ""}
 
 
+def test_passages_are_removed_from_inside_sentences(spark):
+    rng = random.Random(11)
+    passage = " ".join(_prose(rng, 53))
+    own = [" ".join(_prose(rng, 20)) for _ in range(6)]
+    line = " ".join(_prose(rng, 9)) + ".\n"
+    texts = [f"{own[0]} {passage} {own[1]}", f"É {own[2]}\n {passage.upper()} {own[3]}.", line * 5 + own[4],
+             f"{own[5]}. {' '.join(passage.split()[:24])}", " ".join(passage.split()[-25:])]
+    got = {r.doc_id: (r.text, r.n_sentences, r.n_removed)
+           for r in repeated_passages.without_repeats(_docs(spark, texts)).collect()}
+    assert got == {0: (texts[0], 1, 0), 1: (f"É {own[2]}\n {own[3]}.", 2, 0), 2: (line + own[4], 6, 4),
+                   3: (texts[3], 2, 0), 4: ("", 1, 1)}
+
+
+def test_repeated_runs_match_brute_force(spark):
+    rng = random.Random(12)
+    pool = _prose(rng, 400)
+    cuts = [(rng.randrange(340), rng.randrange(5, 60)) for _ in range(150)]
+    parts = [pool[at:at + size] for at, size in cuts]
+    texts = [" ".join(word for part in parts[i:i + 5] for word in part) for i in range(0, 150, 5)]
+    size, seen, want = repeated_passages.RUN_WORDS, set(), {}
+    for i, text in enumerate(texts):
+        words, gone = text.split(), set()
+        for at in range(len(words) - size + 1):
+            run = tuple(words[at:at + size])
+            gone |= set(range(at, at + size)) if run in seen else set()
+            seen.add(run)
+        want[i] = [word for at, word in enumerate(words) if at not in gone]
+    got = {r.doc_id: r.text.split() for r in repeated_passages.without_repeats(_docs(spark, texts)).collect()}
+    assert got == want and sum(map(len, want.values())) < sum(len(text.split()) for text in texts)
+
+
 def test_classifier_on_held_out_labels(spark, sf001):
     got = quality_model.document_scores(spark, sf001).where("held_out")
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
