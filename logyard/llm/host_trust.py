@@ -1,10 +1,11 @@
 """URL filtering by rules, and by trust that spreads over links between hosts.
 
-Rules decide the pages they fit. Hosts that the rules mostly allow are trusted
-seeds, those they mostly block distrusted ones. Trust flows from linking to
-linked hosts (personalised PageRank), distrust the other way, so a host that
-links to blocked ones loses standing. Every other page is blocked when its
-host has more distrust than trust.
+Rules decide the pages they fit. A host with such pages is a seed of trust by the
+share of them that is allowed, and of distrust by the share that is blocked,
+however many other pages it has. Trust flows from linking to linked hosts
+(personalised PageRank), distrust the other way, so a host that links to blocked
+ones loses standing. Every other page is blocked when its host has more distrust
+than trust.
 
 Host edges come from the pages' absolute links, and from each host to its parent
 domain and back, since one owner runs them.
@@ -66,7 +67,8 @@ def host_edges(pages: DataFrame) -> DataFrame:
 
 def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Per host its ``trust`` and ``distrust`` after rank has moved along the edges
-    from seeds (``host``, ``trust``, ``distrust``), each kind summing to one at most.
+    from seeds (``host``, ``trust``, ``distrust``), both kinds together summing to one
+    at most: on one scale, so that few distrusted seeds don't outweigh many trusted ones.
 
     Both kinds move together: trust along an edge, distrust against it.
     """
@@ -76,8 +78,8 @@ def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     ways = stored(ways.join(leaving, ["kind", "source"]).select(
         "kind", "source", "target", (F.col("links") / F.col("all")).alias("share")), "host-edges")
     start = seeds.unpivot("host", ["trust", "distrust"], "kind", "seed").where("seed > 0")
-    total = start.groupBy("kind").agg(F.sum("seed").alias("total"))
-    start = stored(start.join(F.broadcast(total), "kind").select(
+    total = start.agg(F.sum("seed").alias("total"))
+    start = stored(start.join(F.broadcast(total)).select(
         "kind", "host", (F.col("seed") / F.col("total")).alias("rank")), "host-seeds")
     rank = start
     for _ in range(TURNS):
@@ -100,10 +102,8 @@ def judged_pages(pages: DataFrame, rules: list[tuple[str, str]] = RULES) -> Data
                           url_path(F.col("url")).alias("path"))
     ruled = placed.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
     share = lambda verdict: F.avg(F.when(F.col("fit.verdict") == verdict, 1.0).otherwise(0.0))
-    seeds = ruled.where("host <> ''").groupBy("host").agg(
-        share("allow").alias("trust"), share("block").alias("distrust")) \
-        .select("host", *[F.when(F.col(kind) > 0.5, F.col(kind)).otherwise(0.0).alias(kind)
-                          for kind in ("trust", "distrust")])
+    seeds = ruled.where("host <> '' and fit is not null").groupBy("host").agg(
+        share("allow").alias("trust"), share("block").alias("distrust"))
     standing = stored(spread(host_edges(placed), seeds), "host-standing")
     distrusted = F.col("distrust") > DISTRUST_LIMIT * F.col("trust")
     return ruled.drop("html").join(standing, "host", "left").select(

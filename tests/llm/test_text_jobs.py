@@ -197,6 +197,19 @@ def test_page_verdicts(spark):
                    6: ("y.org", "/a", None, "block"), 7: ("z.org", "", None, "allow")}
 
 
+def test_few_ruled_pages_make_a_seed(spark):
+    urls = ["http://a.net/es/1", *[f"http://a.net/{i}" for i in range(9)], "http://b.org/", "http://c.org/",
+            "http://d.com/en", *["http://e.net/es/"] * 2, "http://e.net/ok/1", *["http://e.net/ok/"] * 3, "http://e.net/",
+            *[f"http://{i}.com/" for i in range(20)]]
+    html = {10: '<a href="http://a.net/8">x</a>'}
+    pages = spark.createDataFrame([(i, url, html.get(i)) for i, url in enumerate(urls)],
+                                  "page_id bigint, url string, html string")
+    rules = [("block", "net/es/"), ("allow", "net/ok/"), ("allow", "com/")]
+    got = {r.page_id: r.verdict for r in host_trust.judged_pages(pages, rules).collect()}
+    assert [got[i] for i in range(13)] == ["block"] * 11 + ["allow"] * 2
+    assert [got[i] for i in range(13, 20)] == ["block"] * 2 + ["allow"] * 5
+
+
 def test_licences(spark):
     mit = licence_rules.SENTENCES["mit-grant"].replace(" of ", "\nof ") + ":\n\n" + licence_rules.SENTENCES["mit-notice"] + "."
     texts = ["Some text\nReleased under the MIT License.\nMore.", mit, licence_rules.SENTENCES["mit-notice"] + ".", None, "",
