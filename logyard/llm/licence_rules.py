@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logyard.llm.tables import read_table
 
-#: Known licence sentences by identifier.
+#: Known licence sentences by identifier, none with a mark inside at which texts are cut.
 SENTENCES = {
     "apache-named": "Licensed under the Apache License, Version 2.0",
     "apache-you": "Licensed under the Apache License, Version 2.0 (the \"License\")",
@@ -28,7 +28,8 @@ SENTENCES = {
     "gpl3-named": "This work is licensed under the GNU General Public License, version 3",
     "gpl-free": "This program is free software",
     "gpl3-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
-    "gpl2-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+    "gpl-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+    "gpl2-later": "either version 2 of the License, or (at your option) any later version",
     "cc-by-nc-named": "Licensed under CC BY-NC 4.0",
     "cc-by-named": "Licensed under CC BY 4.0",
     "cc-by-sa-named": "Licensed under CC BY-SA 4.0",
@@ -44,16 +45,20 @@ RULES = [
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("GPL-3.0", ["gpl3-named"]),
     ("GPL-3.0-or-later", ["gpl-free", "gpl3-later"]),
-    ("GPL-2.0-or-later", ["gpl-free", "gpl2-later"]),
+    ("GPL-2.0-or-later", ["gpl-free", "gpl-terms", "gpl2-later"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-named"]),
     ("CC-BY-4.0", ["cc-by-named"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-named"]),
 ]
 #: Every known sentence holds one of these; other texts need no look-up.
 MARKERS = "(?i)licen[sc]|copyright|permi|free software"
-#: Where sentences end: at marks followed by white space, once with line ends
-#: read as spaces (wrapped texts) and once with each line on its own.
+#: Where sentences end: at marks followed by white space. Texts are read three times:
+#: with line ends as spaces, with sentences also ending at lines without words and after
+#: copyright lines (wrapped notices), and with each line on its own.
 _MARK = r"[.;:!?]+[^\w\s]*\s+"
+_PARAGRAPH = (r"\n[^\p{L}\p{N}\n]*\n"
+              r"|(?<=(?i:copyright|\(c\)|©)[^\n]{1,20}(?i:[0-9]{4}|year|yyyy)[^\n]{0,200})\n")
+_READINGS = [_MARK, f"{_MARK}|{_PARAGRAPH}", _MARK + r"|\s*\n\s*"]
 
 
 def normalised(sentence: Column) -> Column:
@@ -71,7 +76,7 @@ def licences(docs: DataFrame) -> DataFrame:
         .select("sentence_id", normalised(F.col("sentence")).alias("sentence"))
     named = docs.select("doc_id", "text").where(F.regexp_like("text", F.lit(MARKERS)))
     readings = named.select("doc_id", F.posexplode(F.array(
-        F.split("text", _MARK), F.split("text", _MARK + r"|\s*\n\s*"))).alias("reading", "parts"))
+        *[F.split("text", ends) for ends in _READINGS])).alias("reading", "parts"))
     found = readings.select("doc_id", "reading", F.posexplode("parts").alias("place", "sentence")) \
         .withColumn("sentence", normalised(F.col("sentence"))).join(F.broadcast(known), "sentence")
     ordered = found.groupBy("doc_id", "reading").agg(F.array_sort(

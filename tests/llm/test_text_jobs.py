@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -219,6 +220,29 @@ def test_licences(spark):
     assert all(re.search(licence_rules.MARKERS, text) for text in licence_rules.SENTENCES.values())
 
 
+def test_standard_notices_name_their_licence(spark):
+    known = licence_rules.SENTENCES
+    assert all(len(re.split(licence_rules._MARK, sentence)) == 1 for sentence in known.values())
+    free = "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"
+    notices = [
+        ("MIT", [known["mit-grant"] + ":", known["mit-notice"] + ".", 'THE SOFTWARE IS PROVIDED "AS IS".']),
+        ("ISC", [known["isc-grant"] + ".", 'THE SOFTWARE IS PROVIDED "AS IS".']),
+        ("BSD-2-Clause", [known["bsd-grant"] + ":", "1. " + known["bsd-source"] + ".", "2. " + known["bsd-binary"] + "."]),
+        ("Apache-2.0", [known["apache-you"] + "; " + known["apache-comply"] + ". You may obtain a copy of the License at"]),
+        ("GPL-3.0-or-later", [f"This program is free software: {free}, either version 3 of the License, or (at your option) any later version."]),
+        ("GPL-2.0-or-later", [f"This program is free software; {free}; either version 2 of the License, or (at your option) any later version."]),
+        *[(name, [known[ids[0]] + "."]) for name, ids in licence_rules.RULES if ids[0].endswith(("-named", "-licensed"))]]
+    texts, want = [], []
+    for name, paragraphs in notices:
+        lines = ["\n".join(textwrap.wrap(part, 70)) for part in paragraphs]
+        plain = "Copyright (c) 2020, J. Miller\n\n" + "\n\n".join(lines)
+        texts += [plain, plain.replace("\n\n", "\n", 1), "/*\n" + textwrap.indent(plain, " * ", lambda line: True) + "\n */"]
+        want += [name] * 3
+    assert {name for name, _ in licence_rules.RULES} == set(want)
+    got = sorted((r.doc_id, r.licence) for r in licence_rules.licences(_docs(spark, texts)).collect())
+    assert got == list(enumerate(want))
+
+
 def test_only_later_passages_are_removed(spark):
     rng = random.Random(8)
     passage = ". ".join(" ".join(_prose(rng, 11)).capitalize() for _ in range(6)) + ". "
