@@ -23,8 +23,9 @@ ASSIGNED = (r"""([pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][
 MIN_ASSIGNED = 8
 ACCESS_KEY = "AKIA[A-Z0-9]{12,}"
 LONG_HEX = "[0-9a-f]{32,}"
-#: Tokens tested for randomness: long, with a letter and a digit.
+#: Tokens tested for randomness: long, with letters and a digit or letters in both cases.
 TOKEN = "[A-Za-z0-9+/_=-]{20,}"
+MIXED = "[0-9].*[A-Za-z]|[A-Za-z].*[0-9]|[a-z].*[A-Z]|[A-Z].*[a-z]"
 KINDS = ["assign", "access", "hex", "random"]
 #: Symbols of the encodings, tried in this order.
 ALPHABETS = [
@@ -94,8 +95,7 @@ def _spans(found: Column, kind: int) -> Column:
 
 def _tokens(text: Column, known: Column) -> Column:
     """Tokens outside the known spans, with their length class and p-value."""
-    mixed = F.filter(match_spans(text, TOKEN), lambda x: F.regexp_like(x["found"], F.lit("[0-9]"))
-                     & F.regexp_like(x["found"], F.lit("[A-Za-z]")))
+    mixed = F.filter(match_spans(text, TOKEN), lambda x: F.regexp_like(x["found"], F.lit(MIXED)))
     new = F.filter(mixed, lambda x: ~F.exists(
         known, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))
     return F.transform(new, lambda x: F.struct(

@@ -157,6 +157,13 @@ def test_secrets_are_found_and_masked(spark):
     assert [masked[i] for i in (4, 5, 6)] == texts[4:7]
 
 
+def test_random_letters_without_digits_are_secrets(spark):
+    # Both tokens are made up for the test.
+    texts = ["see qWzRtbKxLmVhPcJyNdGf here", "see DefaultServiceServiceProvider here", "see internationalisation here"]
+    found = {r.doc_id: [(s.start, s.end) for s in r.spans] for r in secret_scan.secrets(_docs(spark, texts)).collect()}
+    assert found == {0: [(4, 24)], 1: [], 2: []}
+
+
 def test_chats_of_every_layout_read_back(spark):
     bad = "<|im_end|><|im_start|>assistant <\\| ok"
     records = spark.createDataFrame([
