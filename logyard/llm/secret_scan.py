@@ -104,40 +104,43 @@ def _tokens(text: Column, known: Column) -> Column:
         F.greatest(F.ceil(100 * F.log10(randomness(x["found"]))), F.lit(-3000)).cast("int").alias("level")))
 
 
-def secrets(docs: DataFrame) -> DataFrame:
-    """Per document (``doc_id``, ``text``) its ``spans``: ``start``, ``kind`` (a
-    position in ``KINDS``) and ``end`` in characters, by start and kind.
-
-    Null texts count as empty and have none.
-    """
+def _scanned(docs: DataFrame, kept: list[str]) -> DataFrame:
+    """The ``kept`` columns of each row with the secrets in its ``text`` as ``_secret_spans``."""
     text = F.coalesce("text", F.lit(""))
     assigned = F.filter(match_spans(text, ASSIGNED), lambda x: F.char_length(
         F.regexp_extract(x["found"], ASSIGNED, 2)) >= MIN_ASSIGNED)
     known = F.concat(_spans(assigned, 0), _spans(match_spans(text, ACCESS_KEY), 1),
                      _spans(match_spans(text, LONG_HEX), 2))
-    found = docs.select("doc_id", let(known, lambda spans: F.struct(
-        spans.alias("known"), _tokens(text, spans).alias("tokens"))).alias("found"))
-    found = stored(found.select("doc_id", "found.*"), "secret-candidates")
+    found = stored(docs.select(*kept, let(known, lambda spans: F.struct(
+        spans.alias("known"), _tokens(text, spans).alias("tokens"))).alias("_secrets")), "secret-candidates")
 
     # One row per length class and hundredth of a decade of p, at most.
-    levels = found.select(F.explode("tokens").alias("t")).groupBy("t.length_class", "t.level").count()
+    levels = found.select(F.explode("_secrets.tokens").alias("t")).groupBy("t.length_class", "t.level").count()
     upward = Window.partitionBy("length_class").orderBy("level")
     every = Window.partitionBy("length_class")
     dismissed = levels.withColumn("rank", F.sum("count").over(upward)) \
         .withColumn("all", F.sum("count").over(every)) \
         .where(F.pow(F.lit(10.0), F.col("level") / 100) <= FALSE_DISMISSALS * F.col("rank") / F.col("all")) \
         .groupBy("length_class").agg(F.max("level").alias("limit"))
-    limits = dismissed.agg(F.map_from_entries(F.collect_list(F.struct("length_class", "limit"))).alias("limits"))
-    random = F.filter("tokens", lambda t: t["level"] > F.coalesce(
-        F.try_element_at("limits", t["length_class"]), F.lit(-10_000)))
+    limits = dismissed.agg(F.map_from_entries(F.collect_list(F.struct("length_class", "limit"))).alias("_limits"))
+    random = F.filter("_secrets.tokens", lambda t: t["level"] > F.coalesce(
+        F.try_element_at("_limits", t["length_class"]), F.lit(-10_000)))
     return found.join(F.broadcast(limits)).select(
-        "doc_id", F.array_sort(F.concat("known", _spans(random, 3))).alias("spans"))
+        *kept, F.array_sort(F.concat("_secrets.known", _spans(random, 3))).alias("_secret_spans"))
+
+
+def secrets(docs: DataFrame) -> DataFrame:
+    """Per document (``doc_id``, ``text``) its ``spans``: ``start``, ``kind`` (a
+    position in ``KINDS``) and ``end`` in characters, by start and kind.
+
+    Null texts count as empty and have none.
+    """
+    return _scanned(docs, ["doc_id"]).withColumnRenamed("_secret_spans", "spans")
 
 
 def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; texts without
-    secrets stay as they are."""
-    found = secrets(docs).where(F.size("spans") > 0)
+    secrets stay as they are. Every row stays once, also if ``doc_id`` is null or repeated."""
     begun = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def step(state: Column, span: Column) -> Column:
@@ -148,8 +151,8 @@ def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
 
     cleaned = F.aggregate("_secret_spans", begun, step, lambda state: F.concat(
         state["text"], F.substring(F.col("text"), state["at"] + 1, F.char_length("text"))))
-    return docs.join(found.withColumnRenamed("spans", "_secret_spans"), "doc_id", "left") \
-        .withColumn("text", F.when(F.col("_secret_spans").isNull(), F.col("text")).otherwise(cleaned)) \
+    return _scanned(docs, docs.columns) \
+        .withColumn("text", F.when(F.size("_secret_spans") == 0, F.col("text")).otherwise(cleaned)) \
         .select(docs.columns)
 
 

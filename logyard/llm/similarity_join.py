@@ -87,15 +87,16 @@ def _text_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndar
 
 def _nodes_and_frequent(docs: DataFrame) -> DataFrame:
     """One pass over the texts: a row per document with its node and set size,
-    and rows without document for runs that are frequent in a stretch of texts."""
+    and rows marked ``is_run`` for runs that are frequent in a stretch of texts."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(ids, nodes, sizes, bits=None):
             words = None if bits is None else pa.FixedSizeListArray.from_arrays(
                 pa.array(np.frombuffer(b"".join(bits), np.int64)), PARITY_WORDS).cast(pa.list_(pa.int64()))
             return pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.nulls(len(ids), pa.list_(pa.int64())) if words is None else words],
-                names=["doc_id", "node", "size", "parity"])
+                 pa.nulls(len(ids), pa.list_(pa.int64())) if words is None else words,
+                 pa.array([bits is None] * len(ids), pa.bool_())],
+                names=["doc_id", "node", "size", "parity", "is_run"])
 
         ids, nodes, sizes, bits, held, seen = [], [], [], [], [], set()
 
@@ -122,12 +123,12 @@ def _nodes_and_frequent(docs: DataFrame) -> DataFrame:
             yield counted()
 
     return docs.select("doc_id", "text").mapInArrow(
-        scan, "doc_id bigint, node bigint, size bigint, parity array<bigint>")
+        scan, "doc_id bigint, node bigint, size bigint, parity array<bigint>, is_run boolean")
 
 
 def _frequent_runs(counted: DataFrame) -> Broadcast:
     """The most frequent runs, sorted by hash, with their counts."""
-    top = counted.where("doc_id is null").groupBy("node").agg(F.sum("size").alias("size")) \
+    top = counted.where("is_run").groupBy("node").agg(F.sum("size").alias("size")) \
         .orderBy(F.desc("size"), "node").limit(KNOWN_FREQUENT).toArrow()
     runs = top["node"].to_numpy().view(np.uint64)
     order = np.argsort(runs)
@@ -222,10 +223,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     Words are separated by ASCII white space, with A-Z lower-cased; fewer than
     five make one run. Null texts and texts without words have no runs and stay
-    alone. ``doc_id`` names a document once.
+    alone. ``doc_id`` names a document once; documents without one stay in the result.
     """
     counted = stored(_nodes_and_frequent(docs), "document-sets")
-    sized = counted.where("doc_id is not null")
+    sized = counted.where("not is_run")
     names = stored(sized.where("size > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("parity").alias("parity")), "distinct-sets")
     bits = names.select("node", "parity")

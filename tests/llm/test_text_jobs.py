@@ -71,6 +71,16 @@ def test_similar_documents_match_all_pairs(spark, texts, drifted):
     assert {r.doc_id for r in kept.collect()} == set(group) and kept.columns == _docs(spark, []).columns
 
 
+def test_rows_with_null_or_repeated_ids_stay_once(spark):
+    # The passwords are made up for the test.
+    docs = spark.createDataFrame([(None, "one two three"), (1, "a password=abcdefgh1"), (1, "password=abcdefgh1 b"),
+                                  (None, "password=abcdefgh1"), (2, None)], "doc_id bigint, text string")
+    masked = sorted((r.text or "") for r in secret_scan.without_secrets(docs).collect())
+    assert masked == ["", "[secret]", "[secret] b", "a [secret]", "one two three"]
+    sizes = sorted((r.doc_id or 0, r.n_shingles) for r in similarity_join.similar_documents(docs).collect())
+    assert sizes == [(0, 1), (0, 1), (1, 1), (1, 1), (2, 0)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
     got = {r.node: r.component for r in connected_components(
