@@ -69,12 +69,17 @@ def _marks_before(found: Column, end: Column) -> Column:
 def joined_marks(text: Column, found: Column, kept: Column, other: Column, other_found: Column, taken: Column) -> Column:
     """The marks of the first ``kept`` characters of a text followed by the first ``taken`` of
     another, from the marks of both; only the windows across the joint are hashed."""
-    start = F.greatest(kept - SPAN + 1, F.lit(0))
-    joint = F.concat(F.substring(text, start + 1, kept - start), F.substring(other, F.lit(1), F.least(taken, F.lit(SPAN - 1))))
     moved = lambda array, by: F.transform(array, lambda mark: mark - 4 * by.cast("long"))
-    across = F.when((F.char_length(joint) >= SPAN) | (kept + taken < SPAN), moved(marks(joint), start)) \
-        .otherwise(F.expr("cast(array() as array<bigint>)"))
-    return F.array_distinct(F.concat(_marks_before(found, kept), across, moved(_marks_before(other_found, taken), kept)))
+
+    def joined(ends: Column) -> Column:
+        kept, taken, start = ends["kept"], ends["taken"], F.greatest(ends["kept"] - SPAN + 1, F.lit(0))
+        joint = F.concat(F.substring(text, start + 1, kept - start), F.substring(other, F.lit(1), F.least(taken, F.lit(SPAN - 1))))
+        across = F.when((F.char_length(joint) >= SPAN) | (kept + taken < SPAN), moved(let(joint, marks), start)) \
+            .otherwise(F.expr("cast(array() as array<bigint>)"))
+        return F.array_distinct(F.concat(_marks_before(found, kept), across, moved(_marks_before(other_found, taken), kept)))
+
+    # The two numbers are worked out once, not once per mark.
+    return let(F.struct(kept.alias("kept"), taken.alias("taken")), joined)
 
 
 def likeness(a: Column, b: Column) -> Column:
