@@ -26,13 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logyard.llm.tables import bounded_batches, read_table
+from logyard.llm.tables import bounded_batches, quoted, read_table
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 #: The pattern that cuts a text into pieces before merging, as published with the vocabulary.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Words and token pairs a worker remembers before it starts afresh.
-MEMORY = 700_000
+#: Words and token pairs a worker remembers before it starts afresh, and the longest such words.
+MEMORY, LONGEST_WORD = 250_000, 40
+#: Characters of a text that are cut into words at once.
+STRETCH = 100_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -61,7 +63,9 @@ class BytePairCodec:
         self.starts = [self._border(rank, 0) for rank in range(len(tokens))]
         self.sizes = [len(token) for token in tokens]
         self.shorter = [self._shorter(token) for token in tokens]
+        self.longest_token = max(self.sizes)
         self.wide_gap = re.compile(r" (?!\S)").search
+        self.next_word = re.compile(r" (?=\w)").search
         self.parts: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
@@ -120,13 +124,15 @@ class BytePairCodec:
         size = len(piece)
         chosen: list[int] = []
         closed: set[int] = set()
-        at, last, token = 0, -1, self.longest(letters)
+        at, last, token = 0, -1, self.longest(letters[:self.longest_token])
         while True:
             while token >= 0:
                 end = at + sizes[token]
                 if end not in closed:
                     fits = last < 0 or pairs.get((last, token))
                     if fits is None:
+                        if len(pairs) >= MEMORY:
+                            pairs.clear()
                         fits = pairs[last, token] = self.may_follow(last, token)
                     if fits:
                         break
@@ -136,7 +142,7 @@ class BytePairCodec:
                 if end == size:
                     return chosen
                 at, last = end, token
-                token = self.longest(letters[at:])
+                token = self.longest(letters[at:at + self.longest_token])
             else:
                 closed.add(at)
                 token = chosen.pop()
@@ -153,26 +159,35 @@ class BytePairCodec:
 
     def _ids(self, text: str) -> bytes:
         found = [text] if text[:1] == " " and text[1:].isalpha() else self.split(text)
-        known = self.pieces
-        for piece in found:
-            if piece not in known:
-                known[piece] = array("i", self.encode_piece(piece.encode())).tobytes()
-        return b"".join(map(known.__getitem__, found))
+        return b"".join([self.pieces.get(piece) or self._remembered(
+            self.pieces, piece, array("i", self.encode_piece(piece.encode())).tobytes()) for piece in found])
 
-    def encode(self, text: str) -> bytes:
-        """The token ids of a text as consecutive 32-bit integers."""
-        for memory in (self.parts, self.pieces, self.pairs):
+    def _remembered(self, memory: dict[str, bytes], word: str, ids: bytes) -> bytes:
+        if len(word) <= LONGEST_WORD:
             if len(memory) >= MEMORY:
                 memory.clear()
+            memory[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """The token ids of a text as consecutive 32-bit integers."""
+        # A space before a letter or digit always starts a piece, so a text can be cut there.
+        start, ids = 0, []
+        while start < len(text):
+            border = self.next_word(text, start + STRETCH)
+            end = border.start() if border else len(text)
+            ids.append(self._encode_stretch(text[start:end]))
+            start = end
+        return b"".join(ids)
+
+    def _encode_stretch(self, text: str) -> bytes:
         if self.wide_gap(text):
             return self._ids(text)
-        # A space before a visible character always starts a piece, so the text
-        # can be cut there and the ids of each part be remembered.
+        # Here every space starts a piece, so the ids of each word can be remembered.
         first, *parts = text.split(" ")
-        known = self.parts
-        for part in set(parts).difference(known):
-            known[part] = self._ids(" " + part)
-        return self._ids(first) + b"".join(map(known.__getitem__, parts))
+        known = self.parts.get
+        return self._ids(first) + b"".join(
+            [known(part) or self._remembered(self.parts, part, self._ids(" " + part)) for part in parts])
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that token ids stand for."""
@@ -196,13 +211,15 @@ def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast((path, read_ranks(path)))
 
 
-def encode_texts(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
-    """``docs`` with ``text`` replaced by ``token_ids``, an integer array.
+def encode_texts(docs: DataFrame, vocabulary: Broadcast, decoded: bool = False) -> DataFrame:
+    """``docs`` with ``text`` replaced by ``token_ids``, an integer array; if ``decoded`` is
+    set, followed by a binary column ``decoded`` with the bytes that those ids stand for.
 
-    Null counts as the empty text, which has no tokens. Other columns stay; an
-    earlier ``token_ids`` column is replaced.
+    Null counts as the empty text, which has no tokens. Other columns stay, whatever their
+    names; earlier columns of the new names are replaced.
     """
-    kept = [name for name in docs.columns if name not in ("text", "token_ids")]
+    added = ["token_ids", "decoded"] if decoded else ["token_ids"]
+    kept = [field for field in docs.schema if field.name not in ("text", *added)]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(vocabulary)
@@ -211,13 +228,16 @@ def encode_texts(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
             offsets = np.cumsum([0] + [len(x) // 4 for x in ids], dtype=np.int32)
             flat = pa.Array.from_buffers(pa.int32(), int(offsets[-1]),
                                          [None, pa.py_buffer(b"".join(ids))])
-            yield pa.RecordBatch.from_arrays(
-                [batch[name] for name in kept] + [pa.ListArray.from_arrays(pa.array(offsets), flat)],
-                names=[*kept, "token_ids"])
+            made = [pa.ListArray.from_arrays(pa.array(offsets), flat)]
+            if decoded:
+                made.append(pa.array([codec.decode(np.frombuffer(x, np.int32)) for x in ids], pa.binary()))
+            yield pa.RecordBatch.from_arrays([batch[field.name] for field in kept] + made,
+                                             names=[*(field.name for field in kept), *added])
 
-    schema = T.StructType([docs.schema[name] for name in kept]
-                          + [T.StructField("token_ids", T.ArrayType(T.IntegerType()))])
-    return docs.select(*kept, F.col("text").cast("string").alias("text")).mapInArrow(encode, schema)
+    types = {"token_ids": T.ArrayType(T.IntegerType()), "decoded": T.BinaryType()}
+    schema = T.StructType(kept + [T.StructField(name, types[name]) for name in added])
+    return docs.select(*(docs[quoted(field.name)] for field in kept), F.col("text").cast("string").alias("text")) \
+        .mapInArrow(encode, schema)
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: Broadcast) -> DataFrame:
@@ -239,7 +259,7 @@ def decode_tokens(encoded: DataFrame, vocabulary: Broadcast) -> DataFrame:
 
     schema = T.StructType([encoded.schema[name] for name in kept]
                           + [T.StructField("decoded", T.BinaryType())])
-    return encoded.select(*kept).mapInArrow(decode, schema)
+    return encoded.select(*map(quoted, kept)).mapInArrow(decode, schema)
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,7 +268,7 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     vocabulary = broadcast_vocabulary(
         spark, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return decode_tokens(encode_texts(docs, vocabulary), vocabulary).select(
+    return encode_texts(docs, vocabulary, decoded=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -20,6 +20,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def quoted(name: str) -> str:
+    """A column's name as Spark reads it, also if it holds dots."""
+    return f"`{name}`"
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to a fresh folder of the shared checkpoint space and read
     back: lineage ends there, and a lost executor loses nothing. The shuffle

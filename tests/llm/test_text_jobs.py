@@ -10,8 +10,10 @@ import os
 import random
 import re
 import textwrap
+import time
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -137,6 +139,44 @@ def test_byte_pairs_equal_plain_merging(spark, texts):
         assert row.token_ids == plain.encode_ordinary(text) and bytes(row.decoded).decode() == text
 
 
+def test_long_texts_take_time_in_proportion():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.VOCABULARY_FILE)
+    codec = byte_pairs.BytePairCodec(byte_pairs.read_ranks(path))
+    rng = random.Random(13)
+    letters = "".join(rng.choice("abcdefghij") for _ in range(400_000))
+    words = " ".join(letters[i:i + 7] for i in range(0, 400_000, 4))
+    for text in (letters, words):
+        codec.encode(text[:50_000])
+        took = []
+        for size in (100_000, 400_000):
+            start = time.perf_counter()
+            ids = codec.encode(text[:size])
+            took.append(time.perf_counter() - start)
+            assert codec.decode(np.frombuffer(ids, np.int32)).decode() == text[:size]
+        assert took[1] < 9 * took[0]
+
+
+def test_a_long_text_does_not_fill_the_memory(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.VOCABULARY_FILE)
+    codec = byte_pairs.BytePairCodec(byte_pairs.read_ranks(path))
+    monkeypatch.setattr(byte_pairs, "MEMORY", 100)
+    monkeypatch.setattr(byte_pairs, "STRETCH", 50)
+    rng = random.Random(14)
+    text = "".join(rng.choice("abcdefghij    \n\n.,é'12") for _ in range(30_000))
+    plain = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
+    assert np.frombuffer(codec.encode(text), np.int32).tolist() == plain.encode_ordinary(text)
+    assert max(map(len, (codec.parts, codec.pieces, codec.pairs))) <= 100
+
+
+def test_columns_of_any_name_pass_through_encoding(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.VOCABULARY_FILE)
+    sent = byte_pairs.broadcast_vocabulary(spark, path)
+    docs = spark.createDataFrame([("one", 1, 2, 3)], "text string, `a.b` int, `c d` int, decoded int")
+    row = byte_pairs.encode_texts(docs, sent, decoded=True).first()
+    assert row[:2] == (1, 2) and bytes(row.decoded) == b"one"
+    assert byte_pairs.encode_texts(docs, sent).columns == ["a.b", "c d", "decoded", "token_ids"]
+
+
 def test_quality_counts(spark, texts):
     line = "same line here\n"
     texts = texts + [line * 9, "a# b* c| " * 30, "u v w x y z s t " * 2 + "end"]
