@@ -102,29 +102,32 @@ def best_diameter_every_year(spark: SparkSession, folder: str) -> DataFrame:
     return bd.best_diameter_every_year(_t(spark, folder))
 
 
-def cte_chain(spark: SparkSession, folder: str) -> DataFrame:
+def cte_chain(spark: SparkSession, folder: str, year: int = 2018) -> DataFrame:
     """The best-diameter report's intermediate totals, each ranked in its length."""
-    return bd.ranked_sizes(_t(spark, folder), 2018)
+    return bd.ranked_sizes(_t(spark, folder), year)
 
 
-def result_row_ordinal(spark: SparkSession, folder: str) -> DataFrame:
-    """The 2018 best-diameter report with row numbers from 0 in report order."""
-    return bd.best_diameter_with_ordinal(_t(spark, folder), 2018)
+def result_row_ordinal(spark: SparkSession, folder: str, year: int = 2018) -> DataFrame:
+    """A year's best-diameter report with row numbers from 0 in report order."""
+    return bd.best_diameter_with_ordinal(_t(spark, folder), year)
 
 
-def join_right_calendar(spark: SparkSession, folder: str) -> DataFrame:
+def join_right_calendar(spark: SparkSession, folder: str, start: dt.date = wu.SUMMER_START,
+                        end: dt.date = wu.SUMMER_END) -> DataFrame:
     """Unit totals on the summer-2017 week calendar, NULL for weeks without sales."""
-    return wu.weekly_totals_on_calendar(_t(spark, folder))
+    return wu.weekly_totals_on_calendar(_t(spark, folder), start, end)
 
 
-def weekly_order_count(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_order_count(spark: SparkSession, folder: str, start: dt.date = wu.SUMMER_START,
+                       end: dt.date = wu.SUMMER_END) -> DataFrame:
     """Distinct orders per week of summer 2017, empty weeks as 0."""
-    return wu.weekly_order_count(_t(spark, folder))
+    return wu.weekly_order_count(_t(spark, folder), start, end)
 
 
-def weekly_units_by_wood_type(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_units_by_wood_type(spark: SparkSession, folder: str, start: dt.date = wu.SUMMER_START,
+                              end: dt.date = wu.SUMMER_END) -> DataFrame:
     """Units per wood type and week of summer 2017 with each type's weekly change."""
-    return wu.weekly_units_by_wood_type(_t(spark, folder))
+    return wu.weekly_units_by_wood_type(_t(spark, folder), start, end)
 
 
 def agg_sum_by_period(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,9 +135,10 @@ def agg_sum_by_period(spark: SparkSession, folder: str) -> DataFrame:
     return wu.weekly_units_all_time(_t(spark, folder))
 
 
-def daily_units_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    """Units on every day of 2016-2019, days without sales as 0."""
-    return wu.daily_units(_t(spark, folder))
+def daily_units_calendar(spark: SparkSession, folder: str, first: dt.date = dt.date(2016, 1, 1),
+                         last: dt.date = dt.date(2019, 12, 31)) -> DataFrame:
+    """Units on every day of a period, days without sales as 0."""
+    return wu.daily_units(_t(spark, folder), first, last)
 
 
 def derived_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,9 +193,9 @@ def buyer_yearly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return rv.revenue_by_buyer_and_year(_t(spark, folder))
 
 
-def top_goods_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten products with the highest all-time revenue."""
-    return rv.top_goods_by_revenue(_t(spark, folder), 10)
+def top_goods_by_revenue(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The ``n`` products with the highest all-time revenue."""
+    return rv.top_goods_by_revenue(_t(spark, folder), n)
 
 
 # --- purchases ---------------------------------------------------------------
@@ -223,9 +227,9 @@ def project_alias(spark: SparkSession, folder: str) -> DataFrame:
     return rel.catalogue_columns(_t(spark, folder))
 
 
-def filter_year(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders placed in 2018."""
-    return rel.orders_in_year(_t(spark, folder), 2018)
+def filter_year(spark: SparkSession, folder: str, year: int = 2018) -> DataFrame:
+    """Orders placed in a year."""
+    return rel.orders_in_year(_t(spark, folder), year)
 
 
 def filter_any_flag(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,9 +237,9 @@ def filter_any_flag(spark: SparkSession, folder: str) -> DataFrame:
     return rel.ship_or_house_grade(_t(spark, folder))
 
 
-def filter_compare(spark: SparkSession, folder: str) -> DataFrame:
-    """Products longer than 10 m."""
-    return rel.goods_longer_than(_t(spark, folder), 10)
+def filter_compare(spark: SparkSession, folder: str, length_over=10) -> DataFrame:
+    """Products longer than a length in metres."""
+    return rel.goods_longer_than(_t(spark, folder), length_over)
 
 
 def join_inner(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,9 +332,9 @@ def fn_concat_label(spark: SparkSession, folder: str) -> DataFrame:
     return rel.goods_size_labels(_t(spark, folder))
 
 
-def fn_coalesce(spark: SparkSession, folder: str) -> DataFrame:
-    """Every order's client type, 'retail' when the buyer or type is missing."""
-    return rel.orders_client_type_or_default(_t(spark, folder), "retail")
+def fn_coalesce(spark: SparkSession, folder: str, default_type: str = mr.DEFAULT_CLIENT_TYPE) -> DataFrame:
+    """Every order's client type, a default when the buyer or type is missing."""
+    return rel.orders_client_type_or_default(_t(spark, folder), default_type)
 
 
 # --- data quality ------------------------------------------------------------
@@ -377,9 +381,12 @@ def sink_report_table(spark: SparkSession, folder: str) -> DataFrame:
     return rf.save_and_read_back(spark, report, path, rf.REPORT_SCHEMAS["report_monthly_revenue"])
 
 
-def report_refresh_all(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Produce and save all three reports; one row per report with its row count."""
-    return rf.refresh_all_reports(spark, _t(spark, folder), out_dir or fresh_folder(spark, "reports"))
+def report_refresh_all(spark: SparkSession, folder: str, out_dir: str | None = None, year: int = 2018,
+                       start: dt.date = wu.SUMMER_START, end: dt.date = wu.SUMMER_END, length_over=10,
+                       default_type: str = mr.DEFAULT_CLIENT_TYPE) -> DataFrame:
+    """Produce and save all three reports with their parameters; one row per report with its row count."""
+    return rf.refresh_all_reports(spark, _t(spark, folder), out_dir or fresh_folder(spark, "reports"),
+                                  year, start, end, length_over, default_type)
 
 
 def merge_monthly_revenue(spark: SparkSession, folder: str, cutoff: int | None = None,

@@ -20,7 +20,7 @@ Plan of the report (the flagship):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logyard.functions import (MONEY, line_revenue, month_label, month_start, money_sum,
@@ -93,8 +93,7 @@ def orders_with_client_type(t: SalesTables, default_type: str = DEFAULT_CLIENT_T
     if t.is_small("buyers"):
         joined = orders.join(F.broadcast(buyers), "client_id", "left")
     else:
-        joined = hot_key_split_join(orders, buyers, "client_id", "left",
-                                    total_rows=t.stored_rows("wood_orders"))
+        joined = hot_key_split_join(orders, buyers, "client_id", "left")
     return joined.select("id", "ordered_ts",
                          with_default(F.col("client_type"), default_type).alias("client_type"))
 
@@ -160,11 +159,11 @@ def revenue_pivot(report: DataFrame, categories=CLIENT_TYPES) -> DataFrame:
 
 def revenue_year_over_year(report: DataFrame) -> DataFrame:
     """Each report row next to the same client type's revenue one year earlier."""
-    prev = report.select(
-        F.date_format(F.add_months(F.to_date(F.concat(F.col("month"), F.lit("-01"))), 12),
-                      "yyyy-MM").alias("month"),
-        "client_type", F.col("revenue").alias("prev_revenue"))
-    joined = report.join(prev, ["month", "client_type"], "left")
+    year = F.substring("month", 1, 4).cast("int")
+    same_month = Window.partitionBy("client_type", F.substring("month", 6, 2)).orderBy(year)
+    last = F.lag(F.struct(year.alias("year"), "revenue")).over(same_month)
+    joined = report.withColumn("_last", last).withColumn(
+        "prev_revenue", F.when(F.col("_last.year") == year - 1, F.col("_last.revenue")))
     return joined.select("month", "client_type", "revenue", "prev_revenue",
                          (F.col("revenue") - F.col("prev_revenue")).cast(MONEY).alias("change"))
 
@@ -217,15 +216,19 @@ MONTHLY_REVENUE_SQL = _revenue_sql("client_type") + _REPORT_ORDER
 
 # Revenue of long ship- or house-grade logs by month and material.
 MONTHLY_REVENUE_BY_WOOD_TYPE_SQL = """
-SELECT strftime(o.ordered_ts, '%Y-%m') AS month, g.wood_type_id,
-       CAST(SUM(CAST(oc.quantity AS DECIMAL(10,0)) * p.price) AS DECIMAL(38,2)) AS revenue
-FROM wood_orders o
-JOIN order_contents oc ON o.id = oc.order_id
-JOIN goods g ON oc.good_id = g.id
-JOIN wood_types wt ON wt.id = g.wood_type_id
-JOIN prices p ON p.good_id = g.id AND year(o.ordered_ts) = year(p.date_start)
-WHERE (wt.for_ships OR wt.for_houses) AND g.length_m > 10
-GROUP BY 1, 2
+WITH long_logs AS (
+  SELECT id AS good_id, wood_type_id FROM goods
+  WHERE length_m > 10 AND wood_type_id IN (SELECT id FROM wood_types WHERE for_ships OR for_houses)
+), sold AS (
+  SELECT wood_type_id, good_id, date_trunc('month', ordered_ts) AS sold_in, SUM(quantity) AS logs
+  FROM order_contents JOIN long_logs USING (good_id) JOIN wood_orders ON id = order_id
+  GROUP BY ALL
+)
+SELECT strftime(sold_in, '%Y-%m') AS month, wood_type_id,
+       CAST(SUM(CAST(logs AS DECIMAL(18,0)) * price) AS DECIMAL(38,2)) AS revenue
+FROM sold JOIN prices USING (good_id)
+WHERE year(date_start) = year(sold_in)
+GROUP BY ALL
 """
 
 # The report with client types trimmed and case folded.

@@ -70,8 +70,7 @@ def orders_with_client_type(t: SalesTables) -> DataFrame:
     if t.is_small("buyers"):
         return with_client_type(orders, F.broadcast(t.buyers)).select("id", "client_id", "client_type")
     buyers = t.buyers.select(F.col("id").alias("client_id"), "client_type")
-    return hot_key_split_join(orders, buyers, "client_id", "left",
-                              total_rows=t.stored_rows("wood_orders")).select(
+    return hot_key_split_join(orders, buyers, "client_id", "left").select(
         "id", "client_id", "client_type")
 
 

@@ -7,6 +7,8 @@ the Parquet scan, so a job that needs two columns reads two columns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logyard.schemas import SALES_SCHEMAS
-from logyard.sources.footers import footer_info
 
 
 class SchemaMismatch(ValueError):
@@ -42,23 +43,18 @@ def read_declared(spark: SparkSession, path: str, schema: StructType,
                   verify: bool = True) -> DataFrame:
     """Read Parquet at ``path`` as the declared ``schema``.
 
-    With ``verify`` the stored footer schema is compared with the declared one
-    first, so a type change in the export fails here instead of being widened
-    or nulled silently by the reader. Footers on a local file system are read
-    directly; elsewhere Spark merges the schemas of all files (a distributed job).
+    With ``verify`` the schema that Spark finds over all files is compared with the
+    declared one first, so a type change in the export fails here instead of being
+    widened or nulled silently by the reader.
     """
     if verify:
-        info = footer_info(spark, path)
-        if info is None:
-            try:
-                stored = spark.read.option("mergeSchema", "true").parquet(path).schema
-            except (PySparkException, Py4JJavaError) as err:
-                if "MERGE" not in str(err).upper():
-                    raise
-                raise SchemaMismatch(f"{path}: the files differ in a column's type") from err
-            check_stored_types({f.name: f.dataType for f in stored.fields}, schema, path)
-        else:
-            check_stored_types(info[0], schema, path)
+        try:
+            stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+        except (PySparkException, Py4JJavaError) as err:
+            if "MERGE" not in str(err).upper():
+                raise
+            raise SchemaMismatch(f"{path}: the files differ in a column's type") from err
+        check_stored_types({f.name: f.dataType for f in stored.fields}, schema, path)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -73,18 +69,6 @@ def read_table(spark: SparkSession, folder: str, name: str, verify: bool = True)
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def row_count_at_most(df: DataFrame, max_rows: int, path: str | None = None) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows.
-
-    The stored row count from the Parquet footers answers without a job when
-    the table's ``path`` is given and readable; otherwise a job counts them.
-    """
-    info = footer_info(df.sparkSession, path) if path else None
-    if info is not None and info[1] is not None:
-        return info[1] <= max_rows
-    return df.count() <= max_rows
-
-
 class SalesTables:
     """The six tables of the yard's sales database, as lazy DataFrames.
 
@@ -102,14 +86,13 @@ class SalesTables:
     NAMES = tuple(SALES_SCHEMAS)
     CHECKED = ("wood_types", "goods", "prices", "buyers")
 
-    def __init__(self, paths: dict[str, str] | None = None, **tables):
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
         missing = set(self.NAMES) - set(tables)
         if missing:
             raise ValueError(f"missing tables: {sorted(missing)}")
         self._sources = tables
         self._frames: dict[str, DataFrame] = {}
         self._bounded: dict[str, bool] = {}
-        self._paths = paths or {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SalesTables.NAMES:
@@ -124,12 +107,7 @@ class SalesTables:
         """The same tables with some replaced (for example, a subset of orders)."""
         sources = {n: self._frames.get(n, self._sources[n]) for n in self.NAMES}
         sources.update(tables)
-        paths = {n: p for n, p in self._paths.items() if n not in tables}
-        return SalesTables(paths, **sources)
-
-    def path_of(self, name: str) -> str | None:
-        """Where the table is stored, when it was loaded from a folder unchanged."""
-        return self._paths.get(name)
+        return SalesTables(**sources)
 
     def never_broadcast(self, *names: str) -> "SalesTables":
         """Treat the named tables as too large to broadcast, skipping their
@@ -138,20 +116,10 @@ class SalesTables:
             self._bounded[n] = False
         return self
 
-    def stored_rows(self, name: str) -> int | None:
-        """Row count from the table's Parquet footers, when readable without a job."""
-        path = self._paths.get(name)
-        info = footer_info(getattr(self, name).sparkSession, path) if path else None
-        return info[1] if info else None
-
     def is_small(self, name: str) -> bool:
         """Whether table ``name`` passed its broadcast size check (checked once)."""
         if name not in self._bounded:
-            if name in self.CHECKED:
-                self._bounded[name] = row_count_at_most(
-                    getattr(self, name), BROADCAST_ROW_LIMIT, self._paths.get(name))
-            else:
-                self._bounded[name] = False
+            self._bounded[name] = name in self.CHECKED and getattr(self, name).count() <= BROADCAST_ROW_LIMIT
         return self._bounded[name]
 
     def broadcast(self, df: DataFrame, *names: str) -> DataFrame:
@@ -163,16 +131,14 @@ class SalesTables:
         """Join order lines to a lookup derived from the named tables: broadcast
         when they pass their size checks, else with hot keys split off."""
         from logyard.operators.joins import lookup_join
-        return lookup_join(lines, lookup, key, how, all(self.is_small(n) for n in names),
-                           self.stored_rows("order_contents"))
+        return lookup_join(lines, lookup, key, how, all(self.is_small(n) for n in names))
 
 
 def load_sales_tables(spark: SparkSession, folder: str, verify: bool = True) -> SalesTables:
     """The six sales tables in ``folder``, read lazily with declared schemas."""
     def loader(name: str):
         return lambda: read_table(spark, folder, name, verify)
-    paths = {name: table_path(folder, name) for name in SALES_SCHEMAS}
-    return SalesTables(paths, **{name: loader(name) for name in SALES_SCHEMAS})
+    return SalesTables(**{name: loader(name) for name in SALES_SCHEMAS})
 
 
 # The order lines as stored.

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from pyspark.sql.types import StructType
 
 from logyard.session import checkpoint_root, fresh_folder, report_folder
+from logyard.sources.tables import SchemaMismatch, read_declared
 
 
 def test_folders_live_under_the_checkpoint_root(spark):
@@ -19,18 +23,11 @@ def test_report_folder_is_stable_per_source(spark):
     assert report_folder(spark, "/data/a", "r") != report_folder(spark, "/data/b", "r")
 
 
-def test_footers_cover_every_file(spark, scratch):
-    import os
-
-    from pyspark.sql.types import StructType
-
-    from logyard.sources import footers
-    from logyard.sources.tables import SchemaMismatch, read_declared
+def test_types_are_checked_in_every_file(spark, scratch):
     path = os.path.join(scratch, "t")
     spark.range(30).repartition(3).write.parquet(path)
-    types, rows = footers.footer_info(spark, path)
-    assert rows == 30 and "id" in types
+    declared = StructType.fromDDL("id bigint")
+    assert read_declared(spark, path, declared).count() == 30
     spark.range(5).selectExpr("cast(id as int) as id").write.mode("append").parquet(path)
     with pytest.raises(SchemaMismatch):
-        read_declared(spark, path, StructType.fromDDL("id bigint"))
-    assert footers.footer_info(spark, "hdfs://cluster/t") is None
+        read_declared(spark, path, declared)
