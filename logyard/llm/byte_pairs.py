@@ -218,8 +218,10 @@ def encode_texts(docs: DataFrame, vocabulary: Broadcast, decoded: bool = False)
     Null counts as the empty text, which has no tokens. Other columns stay, whatever their
     names; earlier columns of the new names are replaced.
     """
-    added = ["token_ids", "decoded"] if decoded else ["token_ids"]
-    kept = [field for field in docs.schema if field.name not in ("text", *added)]
+    added = [T.StructField("token_ids", T.ArrayType(T.IntegerType()))]
+    if decoded:
+        added.append(T.StructField("decoded", T.BinaryType()))
+    kept = [name for name in docs.columns if name not in ("text", *(field.name for field in added))]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(vocabulary)
@@ -231,13 +233,14 @@ def encode_texts(docs: DataFrame, vocabulary: Broadcast, decoded: bool = False)
             made = [pa.ListArray.from_arrays(pa.array(offsets), flat)]
             if decoded:
                 made.append(pa.array([codec.decode(np.frombuffer(x, np.int32)) for x in ids], pa.binary()))
-            yield pa.RecordBatch.from_arrays([batch[field.name] for field in kept] + made,
-                                             names=[*(field.name for field in kept), *added])
+            yield pa.RecordBatch.from_arrays(batch.columns[:-1] + made,
+                                             names=[*batch.schema.names[:-1], *(field.name for field in added)])
 
-    types = {"token_ids": T.ArrayType(T.IntegerType()), "decoded": T.BinaryType()}
-    schema = T.StructType(kept + [T.StructField(name, types[name]) for name in added])
-    return docs.select(*(docs[quoted(field.name)] for field in kept), F.col("text").cast("string").alias("text")) \
-        .mapInArrow(encode, schema)
+    # The other columns travel under plain names, since theirs may hold dots.
+    carried = docs.select(*(F.col(quoted(name)).alias(f"_{at}") for at, name in enumerate(kept)),
+                          F.col("text").cast("string").alias("text"))
+    schema = T.StructType(carried.schema.fields[:-1] + added)
+    return carried.mapInArrow(encode, schema).toDF(*kept, *(field.name for field in added))
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: Broadcast) -> DataFrame:
@@ -247,19 +250,19 @@ def decode_tokens(encoded: DataFrame, vocabulary: Broadcast) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(vocabulary)
-        for batch in bounded_batches(batches, "token_ids"):
-            ids = batch["token_ids"]
+        for batch in bounded_batches(batches, "_ids"):
+            ids = batch["_ids"]
             flat = ids.flatten().to_numpy(zero_copy_only=False)
             ends = np.cumsum(np.asarray(ids.value_lengths().fill_null(0), np.int64))
             texts = [codec.decode(flat[start:end])
                      for start, end in zip([0, *ends[:-1].tolist()], ends.tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [batch[name] for name in kept] + [pa.array(texts, pa.binary())],
-                names=[*kept, "decoded"])
+            yield pa.RecordBatch.from_arrays(batch.columns[:-1] + [pa.array(texts, pa.binary())],
+                                             names=[*batch.schema.names[:-1], "decoded"])
 
-    schema = T.StructType([encoded.schema[name] for name in kept]
-                          + [T.StructField("decoded", T.BinaryType())])
-    return encoded.select(*map(quoted, kept)).mapInArrow(decode, schema)
+    carried = encoded.select(*(F.col(quoted(name)).alias(f"_{at}") for at, name in enumerate(kept)),
+                             F.col("token_ids").alias("_ids"))
+    schema = T.StructType(carried.schema.fields[:-1] + [T.StructField("decoded", T.BinaryType())])
+    return carried.mapInArrow(decode, schema).toDF(*kept, "decoded")
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
