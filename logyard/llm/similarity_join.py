@@ -34,13 +34,14 @@ from pyspark.sql import functions as F
 
 from logyard.llm.components import connected_components
 from logyard.llm.shingles import shingle_set
-from logyard.llm.tables import bounded_batches, read_table, stored
+from logyard.llm.tables import bounded_batches, read_table, release, stored
 
 SHINGLE_WORDS = 5
 #: Fragments into which the global order is cut when overlaps are counted, as a
-#: number of leading bits. Within a fragment the next 32 bits stand for a run: for
-#: texts of 500 words, one count in about 10**5 is off by one.
-FRAGMENT_BITS = 3
+#: number of leading bits. Within a fragment the next 32 bits stand for a run at first: for
+#: texts of 500 words, one count in about 10**5 is off by one. Counts so close to the limit
+#: that ``UNSURE`` runs more or less would decide are made again with all 64 bits.
+FRAGMENT_BITS, UNSURE = 3, 2
 #: Runs counted together when looking for frequent ones, and how often one must occur there.
 COUNTED_RUNS, FREQUENT = 6_000_000, 3
 #: Frequent runs known to every worker (16 bytes each). Further ones take the
@@ -179,9 +180,9 @@ def _shared_runs(first: DataFrame) -> DataFrame:
         .where("lead <> last and (before is null or before <> node)").drop("last")
 
 
-def _fragments(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The full sets of the wanted documents (``doc_id``), cut into fragments."""
-    wanted = stored(wanted, "compared-documents")
+def _fragments(docs: DataFrame, wanted: DataFrame, whole: bool) -> DataFrame:
+    """The full sets of the wanted documents (``doc_id``), cut into fragments, with all
+    bits of each run or 32 of them."""
     chosen = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,8 +192,9 @@ def _fragments(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             nodes, parts = [], []
             for _, runs in _text_sets(iter([batch])):
                 nodes.append(_node(runs))
-                short = (runs << np.uint64(FRAGMENT_BITS)) >> np.uint64(32)
-                parts.extend(np.split(short.astype(np.uint32).view(np.int32), np.searchsorted(runs, borders)))
+                kept = runs.view(np.int64) if whole else (
+                    (runs << np.uint64(FRAGMENT_BITS)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                parts.extend(np.split(kept, np.searchsorted(runs, borders)))
             offsets = np.cumsum([0] + [len(part) for part in parts], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.repeat(np.array(nodes, np.int64), count)),
@@ -201,20 +203,35 @@ def _fragments(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 names=["node", "fragment", "runs"])
 
     return docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi").mapInArrow(
-        scan, "node bigint, fragment int, runs array<int>")
+        scan, f"node bigint, fragment int, runs array<{'bigint' if whole else 'int'}>")
 
 
-def _links(docs: DataFrame, pairs: DataFrame, names: DataFrame) -> DataFrame:
-    """The pairs of nodes (``a``, ``b``, with the sizes of their sets) that are
-    similar enough. ``names`` gives a document of each node."""
+def _overlaps(docs: DataFrame, pairs: DataFrame, names: DataFrame, whole: bool) -> DataFrame:
+    """The pairs of nodes with the number of runs they share, summed over the fragments."""
     ends = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
-    sets = stored(_fragments(docs, names.join(ends, "node", "left_semi").select("doc_id")),
-                  "compared-sets")
-    overlaps = pairs.join(sets.withColumnsRenamed({"node": "a", "runs": "a_runs"}), "a") \
+    wanted = stored(names.join(ends, "node", "left_semi").select("doc_id"), "compared-documents")
+    sets = stored(_fragments(docs, wanted, whole), "compared-sets")
+    counted = pairs.join(sets.withColumnsRenamed({"node": "a", "runs": "a_runs"}), "a") \
         .join(sets.withColumnsRenamed({"node": "b", "runs": "b_runs"}), ["b", "fragment"]) \
         .select("a", "b", "a_size", "b_size", F.size(F.array_intersect("a_runs", "b_runs")).alias("shared"))
-    return overlaps.groupBy("a", "b", "a_size", "b_size").agg(F.sum("shared").alias("shared")) \
-        .where("100 * shared >= 75 * (a_size + b_size - shared)").select("a", "b")
+    summed = stored(counted.groupBy("a", "b", "a_size", "b_size").agg(F.sum("shared").alias("shared")), "overlaps")
+    release(wanted, sets)
+    return summed
+
+
+def _links(docs: DataFrame, pairs: DataFrame, names: DataFrame) -> DataFrame:
+    """The pairs of nodes (``a``, ``b``, with the sizes of their sets) that are
+    similar enough. ``names`` gives a document of each node."""
+    def similar(shared: str) -> Column:
+        return F.expr(f"100 * ({shared}) >= 75 * (a_size + b_size - ({shared}))")
+
+    counted = _overlaps(docs, pairs, names, whole=False)
+    sure = similar(f"shared - {UNSURE}")
+    unsure = counted.where(similar(f"shared + {UNSURE}") & ~sure).drop("shared")
+    links = counted.where(sure).select("a", "b")
+    if unsure.isEmpty():
+        return links
+    return links.union(_overlaps(docs, unsure, names, whole=True).where(similar("shared")).select("a", "b"))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -243,15 +260,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     links = stored(_links(docs, near, names), "links")
     joined = connected_components(links)
 
-    earlier = Window.partitionBy("node").orderBy("place").rowsBetween(-EARLIER_RUNS, -1)
     placed = stored(shared.join(joined, "node", "left").select(
-        "run", "node", "size", "place", F.coalesce("component", "node").alias("component"),
-        F.collect_list("run").over(earlier).alias("earlier")), "placed-runs")
+        "run", "node", "size", "place", F.coalesce("component", "node").alias("component")), "placed-runs")
+    release(shared)
     # Where a run has two nodes only, they have been compared.
     mixed_runs = placed.groupBy("run").agg(
         F.min("component").alias("low"), F.max("component").alias("high"),
         F.count("*").alias("n")).where("low <> high and n > 2").select("run")
-    left = placed.join(mixed_runs, "run", "left_semi").join(bits, "node")
+    earlier = Window.partitionBy("node").orderBy("place").rowsBetween(-EARLIER_RUNS, -1)
+    left = stored(placed.join(mixed_runs, "run", "left_semi").withColumn(
+        "earlier", F.collect_list("run").over(earlier)).join(bits, "node"), "mixed-runs")
+    release(placed)
     x, y = left.alias("x"), left.alias("y")
     # At the first run that two sets share, they can have no more in common than what follows.
     at_most = F.expr("least(x.size - x.place, y.size - y.place)")
@@ -263,6 +282,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"),
                 F.col("x.size").alias("a_size"), F.col("y.size").alias("b_size"))
     across = stored(met.distinct().join(near, ["a", "b"], "left_anti"), "candidate-pairs")
+    release(left, near)
     joined = connected_components(links.union(_links(docs, across, names)))
 
     labelled = stored(sized.join(joined, "node", "left").select(

@@ -73,6 +73,17 @@ def test_similar_documents_match_all_pairs(spark, texts, drifted):
     assert {r.doc_id for r in kept.collect()} == set(group) and kept.columns == _docs(spark, []).columns
 
 
+def test_similarity_is_exact_at_the_limit(spark):
+    # Two texts of n runs each that share all but k: similar from (n - k) / (n + k) = 0.75 on.
+    texts, want = [], []
+    for n, k in [(70, 9), (70, 10), (70, 11), (700, 99), (700, 100), (700, 101)]:
+        for tail in ("x", "y"):
+            texts.append(" ".join([f"w{n}_{k}_{i}" for i in range(n + 4 - k)] + [f"{tail}{i}_{n}_{k}" for i in range(k)]))
+        want += [len(texts) - 2, len(texts) - (2 if k * 7 <= n else 1)]
+    got = {r.doc_id: r.component_id for r in similarity_join.similar_documents(_docs(spark, texts)).collect()}
+    assert got == dict(enumerate(want))
+
+
 def test_rows_with_null_or_repeated_ids_stay_once(spark):
     # The passwords are made up for the test.
     docs = spark.createDataFrame([(None, "one two three"), (1, "a password=abcdefgh1"), (1, "password=abcdefgh1 b"),
