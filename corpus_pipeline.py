@@ -15,7 +15,8 @@ from logyard.llm.byte_pairs import VOCABULARY_FILE, broadcast_vocabulary, encode
 from logyard.llm.quality_rules import acceptable
 from logyard.llm.secret_scan import without_secrets
 from logyard.llm.similarity_join import one_of_each_group
-from logyard.llm.tables import read_table, stored
+from logyard.llm.tables import read_table
+from logyard.sources.interim import stored
 
 
 def keep_acceptable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from logyard.plans import refresh as rf
 from logyard.plans import revenue as rv
 from logyard.plans import segments as seg
 from logyard.plans import weekly_units as wu
+from logyard.plans.duplicates import duplicate_groups
 from logyard.session import fresh_folder, report_folder
 from logyard.sources.sinks import load_table, save_ordered_report
 from logyard.streaming import reports as st
@@ -205,6 +206,16 @@ def value_orders(spark: SparkSession, folder: str) -> DataFrame:
     return pu.order_values(_t(spark, folder))
 
 
+def score_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers scored from 1 to 5 by how recently, how often and for how much they ordered."""
+    return pu.buyer_scores(_t(spark, folder))
+
+
+def duplicate_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers probably registered more than once, grouped under one id."""
+    return duplicate_groups(_t(spark, folder).buyers)
+
+
 def buyer_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many buyers of each first month order again in later months."""
     return pu.buyer_retention(_t(spark, folder))

@@ -49,6 +49,29 @@ def lag_delta(df: DataFrame, order_col: str, value_col: str,
     return df.withColumn(name, F.col(value_col) - F.lag(value_col).over(w))
 
 
+def share_scores(df: DataFrame, column: str, scores: int = 5, stretches: int = 200) -> DataFrame:
+    """``df`` with ``<column>_score``: 1 plus the whole part of ``scores`` times the share of
+    rows with a lower ``column``. Equal values score alike; NULL is lower than any value.
+
+    The distinct values are cut into stretches at estimated percentiles. Each stretch adds
+    up its own counts, and a table of one row per stretch says how many rows lie below it,
+    so no task sorts all values.
+    """
+    counts = df.groupBy(F.col(column).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+    cuts = df.agg(F.percentile_approx(column, [i / stretches for i in range(1, stretches)], 100 * stretches)
+                  .alias("_cuts"), F.count(F.lit(1)).alias("_all"))
+    placed = counts.crossJoin(F.broadcast(cuts)).withColumn(
+        "_stretch", F.coalesce(F.size(F.filter("_cuts", lambda cut: cut < F.col("_value"))), F.lit(0))).drop("_cuts")
+    upto = Window.partitionBy("_stretch").orderBy(F.col("_value").asc_nulls_first())
+    before = Window.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    below = placed.groupBy("_stretch").agg(F.sum("_n").alias("_size")).select(
+        "_stretch", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_below"))
+    lower = F.col("_below") + F.sum("_n").over(upto) - F.col("_n")
+    scored = placed.join(F.broadcast(below), "_stretch").select(
+        "_value", (1 + F.floor(scores * lower / F.col("_all"))).cast("int").alias(f"{column}_score"))
+    return df.join(scored, F.col(column).eqNullSafe(F.col("_value"))).drop("_value")
+
+
 def running_total(df: DataFrame, partition_by: Sequence, order_col: str,
                   value_col: str, name: str) -> DataFrame:
     """Sum of ``value_col`` over rows up to and including this one."""

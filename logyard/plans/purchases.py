@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from logyard.functions import line_revenue, money_sum
 from logyard.functions.dates import date_literal, month_start, order_date
+from logyard.operators.windows import share_scores
+from logyard.sources.interim import stored
 from logyard.sources.tables import SalesTables
 
 #: The date of orders whose time was never set.
@@ -44,6 +46,22 @@ def order_values(t: SalesTables) -> DataFrame:
         money_sum(line_revenue(F.col("quantity"), F.col("price"))).alias("total"))
 
 
+def buyer_scores(t: SalesTables) -> DataFrame:
+    """Per buyer with dated orders the day of the last one, their number and what they come
+    to, each with a score from 1 to 5 (latest, most, largest) by its place among all buyers."""
+    orders = t.wood_orders.where(F.col("client_id").isNotNull()
+                                 & (order_date("ordered_ts") != date_literal(UNSET_DATE)))
+    buyers = orders.select("id", "client_id", order_date("ordered_ts").alias("day")).join(
+        order_values(t).select("id", "total"), "id").groupBy("client_id").agg(
+        F.max("day").alias("recency"), F.count("*").alias("frequency"), money_sum(F.col("total")).alias("spend"))
+    # Three steps read this table.
+    scored = stored(buyers, "buyer-orders")
+    for column in ("recency", "frequency", "spend"):
+        scored = share_scores(scored, column)
+    return scored.select("client_id", F.col("recency").alias("last_order"), F.col("frequency").alias("n_orders"),
+                         "spend", "recency_score", "frequency_score", "spend_score")
+
+
 def buyer_retention(t: SalesTables) -> DataFrame:
     """Per month of first orders (``cohort``) and later month, how many of its
     buyers ordered again, of how many.
@@ -128,3 +146,18 @@ SELECT good_a, good_b, n_orders,
        n_orders * (SELECT CAST(COUNT(DISTINCT order_id) AS DOUBLE) FROM held) / (CAST(x.n AS DOUBLE) * y.n) AS lift
 FROM pairs JOIN n x ON x.good_id = good_a JOIN n y ON y.good_id = good_b
 """
+
+# Every buyer's last order, orders and spend, scored by the share of buyers below.
+BUYER_SCORES_SQL = """
+WITH sums AS (
+  SELECT client_id, CAST(MAX(ordered_ts) AS DATE) AS last_order, COUNT(*) AS n_orders,
+         CAST(SUM(total) AS DECIMAL(38,2)) AS spend
+  FROM wood_orders JOIN (""" + ORDER_VALUES_SQL + """) worth USING (id)
+  WHERE client_id IS NOT NULL AND CAST(ordered_ts AS DATE) <> DATE '1970-01-01'
+  GROUP BY client_id
+)
+SELECT *, CAST(1 + 5 * (RANK() OVER (ORDER BY last_order) - 1) // COUNT(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (RANK() OVER (ORDER BY n_orders) - 1) // COUNT(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (RANK() OVER (ORDER BY spend NULLS FIRST) - 1) // COUNT(*) OVER () AS INTEGER) AS spend_score
+FROM sums
+"""
