@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logyard.llm.tables import read_table, stored
+from logyard.llm.tables import quoted, read_table
+from logyard.sources.interim import stored
 from logyard.llm.text_columns import let, match_spans
 
 #: A secret's name, letters in either case, with the value assigned to it.
@@ -151,9 +152,11 @@ def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
 
     cleaned = F.aggregate("_secret_spans", begun, step, lambda state: F.concat(
         state["text"], F.substring(F.col("text"), state["at"] + 1, F.char_length("text"))))
-    return _scanned(docs, docs.columns) \
-        .withColumn("text", F.when(F.size("_secret_spans") == 0, F.col("text")).otherwise(cleaned)) \
-        .select(docs.columns)
+    # The row travels as one column, so that no name in it can clash with another.
+    row = F.struct(*(F.col(quoted(name)) for name in docs.columns)).alias("row")
+    masked = F.when(F.size("_secret_spans") == 0, F.col("text")).otherwise(cleaned)
+    return _scanned(docs.select(row, "text"), ["row", "text"]).select(
+        *((masked if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns))
 
 
 def _count(spans: Column, kind: int) -> Column:

@@ -32,9 +32,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logyard.llm.components import connected_components
 from logyard.llm.shingles import shingle_set
-from logyard.llm.tables import bounded_batches, read_table, release, stored
+from logyard.llm.tables import bounded_batches, read_table
+from logyard.operators.components import connected_components
+from logyard.sources.interim import release, stored
 
 SHINGLE_WORDS = 5
 #: Fragments into which the global order is cut when overlaps are counted, as a

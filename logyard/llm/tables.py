@@ -3,18 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from logyard.session import fresh_folder
-
-
-_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,30 +21,6 @@ def quoted(name: str) -> str:
     return f"`{name}`"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written to a fresh folder of the shared checkpoint space and read
-    back: lineage ends there, and a lost executor loses nothing. The shuffle
-    files of the write are given up once it has ended."""
-    spark = df.sparkSession
-    path = fresh_folder(spark, purpose)
-    before = spark.conf.get(_CLEAN_UP, "false")
-    spark.conf.set(_CLEAN_UP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(_CLEAN_UP, before)
-    table = spark.read.schema(df.schema).parquet(path)
-    _folders[table] = path
-    return table
-
-
-def release(*tables: DataFrame) -> None:
-    """Remove tables that ``stored`` wrote in this run, once nothing reads them any more."""
-    for table in tables:
-        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
-        path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
-
-
 def bounded_batches(batches: Iterator[pa.RecordBatch], column: str,
                     max_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``column`` holds about ``max_bytes`` at

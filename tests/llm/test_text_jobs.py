@@ -19,7 +19,7 @@ import tiktoken
 
 from logyard.llm import (benchmark_overlap, byte_pairs, chat_format, host_trust, licence_rules,
                          quality_model, quality_rules, repeated_passages, secret_scan, similarity_join)
-from logyard.llm.components import connected_components
+from logyard.operators.components import connected_components
 
 DOCS = "doc_id bigint, text string, lang string, found string, spans string, node string"
 
@@ -218,6 +218,14 @@ def test_secrets_are_found_and_masked(spark):
     assert [masked[i] for i in (4, 5, 6)] == texts[4:7]
 
 
+def test_columns_of_any_name_pass_through_masking(spark):
+    # The password is made up for the test.
+    docs = spark.createDataFrame([(1, "password=abcdefgh1", 2, 3, 4, 5)],
+                                 "doc_id int, text string, _secrets int, _limits int, _secret_spans int, `a.b` int")
+    masked = secret_scan.without_secrets(docs)
+    assert masked.columns == docs.columns and tuple(masked.first()) == (1, "[secret]", 2, 3, 4, 5)
+
+
 def test_random_letters_without_digits_are_secrets(spark):
     # Both tokens are made up for the test.
     texts = ["see qWzRtbKxLmVhPcJyNdGf here", "see DefaultServiceServiceProvider here", "see internationalisation here"]
