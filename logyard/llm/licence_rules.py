@@ -25,9 +25,17 @@ SENTENCES = {
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
+    "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "mpl2-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v",
+    "cc0-dedicated": "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide",
     "gpl3-named": "This work is licensed under the GNU General Public License, version 3",
     "gpl-free": "This program is free software",
     "gpl3-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "agpl3-later": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "lgpl3-later": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "lgpl-free": "This library is free software",
+    "lgpl-terms": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    "lgpl21-later": "either version 2.1 of the License, or (at your option) any later version",
     "gpl-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
     "gpl2-later": "either version 2 of the License, or (at your option) any later version",
     "cc-by-nc-named": "Licensed under CC BY-NC 4.0",
@@ -43,6 +51,12 @@ RULES = [
     ("MIT", ["mit-grant", "mit-notice"]),
     ("ISC", ["isc-grant"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
+    ("MPL-2.0", ["mpl2-terms"]),
+    ("CC0-1.0", ["cc0-dedicated"]),
+    ("AGPL-3.0-or-later", ["gpl-free", "agpl3-later"]),
+    ("LGPL-3.0-or-later", ["gpl-free", "lgpl3-later"]),
+    ("LGPL-2.1-or-later", ["lgpl-free", "lgpl-terms", "lgpl21-later"]),
     ("GPL-3.0", ["gpl3-named"]),
     ("GPL-3.0-or-later", ["gpl-free", "gpl3-later"]),
     ("GPL-2.0-or-later", ["gpl-free", "gpl-terms", "gpl2-later"]),
@@ -66,6 +80,15 @@ def normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
+def _names(line: Column, ids: list[str]) -> Column:
+    """Whether the found identifiers hold a rule's, other than as a part of a longer rule's."""
+    sequence = "  ".join(ids)
+    for _, longer in RULES:
+        if len(longer) > len(ids) and f" {sequence} " in f" {'  '.join(longer)} ":
+            line = F.replace(line, F.lit(f" {'  '.join(longer)} "), F.lit(" "))
+    return F.contains(line, F.lit(f" {sequence} "))
+
+
 def licences(docs: DataFrame) -> DataFrame:
     """One row per document (``doc_id``, ``text``) and licence found, with the
     identifiers of its licence sentences in text order.
@@ -83,7 +106,7 @@ def licences(docs: DataFrame) -> DataFrame:
         F.collect_list(F.struct("place", "sentence_id"))).alias("found")) \
         .select("doc_id", F.col("found.sentence_id").alias("sentences"))
     line = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" "))
-    matched = [F.when(F.contains(line, F.lit(" " + "  ".join(ids) + " ")), F.lit(name)) for name, ids in RULES]
+    matched = [F.when(_names(line, ids), F.lit(name)) for name, ids in RULES]
     return ordered.select("doc_id", "sentences", F.explode(F.array_compact(F.array(*matched))).alias("licence")) \
         .groupBy("doc_id", "licence").agg(F.max("sentences").alias("sentences"))
 

@@ -304,6 +304,13 @@ def test_standard_notices_name_their_licence(spark):
         ("MIT", [known["mit-grant"] + ":", known["mit-notice"] + ".", 'THE SOFTWARE IS PROVIDED "AS IS".']),
         ("ISC", [known["isc-grant"] + ".", 'THE SOFTWARE IS PROVIDED "AS IS".']),
         ("BSD-2-Clause", [known["bsd-grant"] + ":", "1. " + known["bsd-source"] + ".", "2. " + known["bsd-binary"] + "."]),
+        ("BSD-3-Clause", [known["bsd-grant"] + ":", "1. " + known["bsd-source"] + ".", "2. " + known["bsd-binary"] + ".",
+                          "3. " + known["bsd-names"] + ".", 'THIS SOFTWARE IS PROVIDED "AS IS".']),
+        ("MPL-2.0", [known["mpl2-terms"] + ". 2.0. If a copy of the MPL was not distributed with this file, You can obtain one."]),
+        ("CC0-1.0", [known["cc0-dedicated"] + ". This software is distributed without any warranty."]),
+        ("AGPL-3.0-or-later", [f"This program is free software: {free.replace('GNU', 'GNU Affero')}, either version 3 of the License, or (at your option) any later version."]),
+        ("LGPL-3.0-or-later", [f"This program is free software: {free.replace('GNU', 'GNU Lesser')}, either version 3 of the License, or (at your option) any later version."]),
+        ("LGPL-2.1-or-later", [f"This library is free software; {free.replace('GNU', 'GNU Lesser')}; either version 2.1 of the License, or (at your option) any later version."]),
         ("Apache-2.0", [known["apache-you"] + "; " + known["apache-comply"] + ". You may obtain a copy of the License at"]),
         ("GPL-3.0-or-later", [f"This program is free software: {free}, either version 3 of the License, or (at your option) any later version."]),
         ("GPL-2.0-or-later", [f"This program is free software; {free}; either version 2 of the License, or (at your option) any later version."]),
