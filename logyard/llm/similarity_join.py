@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from logyard.llm.shingles import shingle_set
 from logyard.llm.tables import bounded_batches, read_table
 from logyard.operators.components import connected_components
-from logyard.sources.interim import release, stored
+from logyard.sources.interim import release, stored, stored_in_turn
 
 SHINGLE_WORDS = 5
 #: Fragments into which the global order is cut when overlaps are counted, as a
@@ -54,6 +54,9 @@ PARITY_WORDS = 16
 ORDERS = 4
 #: Shared runs before a run at which a pair is looked for, to tell whether it was found there already.
 EARLIER_RUNS = 4
+#: Parts in which runs are brought together one after the other, so that only one part's
+#: shuffle takes disk space at a time. The texts are read once for each part.
+PARTS = 3
 #: Document ids sent to every worker rather than joined.
 BROADCAST_IDS = 3_000_000
 
@@ -137,13 +140,14 @@ def _frequent_runs(counted: DataFrame) -> Broadcast:
     return counted.sparkSession.sparkContext.broadcast((runs[order], top["size"].to_numpy()[order]))
 
 
-def _first_runs(docs: DataFrame, frequent: Broadcast) -> DataFrame:
-    """Each node's first runs in the global order: a quarter of them and one more."""
+def _first_runs(docs: DataFrame, frequent: Broadcast, part: int) -> DataFrame:
+    """Each node's first runs in the global order, a quarter of them and one more:
+    those of them that belong to a part."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = frequent.value
         seen: set[int] = set()
         for batch in bounded_batches(batches, "text"):
-            parts = []
+            found = []
             for _, runs in _text_sets(iter([batch])):
                 size, node = len(runs), _node(runs)
                 if not size or node in seen:
@@ -153,16 +157,17 @@ def _first_runs(docs: DataFrame, frequent: Broadcast) -> DataFrame:
                 if len(known):
                     at = np.minimum(np.searchsorted(known, runs), len(known) - 1)
                     runs = runs[np.argsort(np.where(known[at] == runs, counts[at], 0), kind="stable")]
-                first = size - (3 * size + 3) // 4 + 1
-                parts.append((runs[:first], node, size))
-            if parts:
-                lengths = [len(runs) for runs, _, _ in parts]
-                places = np.concatenate([np.arange(n, dtype=np.int32) for n in lengths])
+                first = runs[:size - (3 * size + 3) // 4 + 1]
+                places = np.flatnonzero(first % np.uint64(PARTS) == part)
+                found.append((first[places], node, size, places))
+            if found:
+                runs, nodes, sizes, places = zip(*found)
+                lengths = [len(x) for x in runs]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([runs for runs, _, _ in parts]).view(np.int64)),
-                     pa.array(np.repeat(np.array([n for _, n, _ in parts], np.int64), lengths)),
-                     pa.array(np.repeat(np.array([n for _, _, n in parts], np.int32), lengths)),
-                     pa.array(places)], names=["run", "node", "size", "place"])
+                    [pa.array(np.concatenate(runs).view(np.int64)),
+                     pa.array(np.repeat(np.array(nodes, np.int64), lengths)),
+                     pa.array(np.repeat(np.array(sizes, np.int32), lengths)),
+                     pa.array(np.concatenate(places).astype(np.int32))], names=["run", "node", "size", "place"])
 
     return docs.select("doc_id", "text").mapInArrow(
         scan, "run bigint, node bigint, size int, place int")
@@ -212,11 +217,17 @@ def _overlaps(docs: DataFrame, pairs: DataFrame, names: DataFrame, whole: bool)
     ends = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
     wanted = stored(names.join(ends, "node", "left_semi").select("doc_id"), "compared-documents")
     sets = stored(_fragments(docs, wanted, whole), "compared-sets")
-    counted = pairs.join(sets.withColumnsRenamed({"node": "a", "runs": "a_runs"}), "a") \
-        .join(sets.withColumnsRenamed({"node": "b", "runs": "b_runs"}), ["b", "fragment"]) \
-        .select("a", "b", "a_size", "b_size", F.size(F.array_intersect("a_runs", "b_runs")).alias("shared"))
-    summed = stored(counted.groupBy("a", "b", "a_size", "b_size").agg(F.sum("shared").alias("shared")), "overlaps")
+
+    def counted(part: int) -> DataFrame:
+        cut = sets.where(F.col("fragment") % PARTS == part)
+        return pairs.join(cut.withColumnsRenamed({"node": "a", "runs": "a_runs"}), "a") \
+            .join(cut.withColumnsRenamed({"node": "b", "runs": "b_runs"}), ["b", "fragment"]) \
+            .select("a", "b", "a_size", "b_size", F.size(F.array_intersect("a_runs", "b_runs")).alias("shared"))
+
+    counts = stored_in_turn(map(counted, range(PARTS)), "fragment-overlaps")
     release(wanted, sets)
+    summed = stored(counts.groupBy("a", "b", "a_size", "b_size").agg(F.sum("shared").alias("shared")), "overlaps")
+    release(counts)
     return summed
 
 
@@ -248,7 +259,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     names = stored(sized.where("size > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("parity").alias("parity")), "distinct-sets")
     bits = names.select("node", "parity")
-    shared = stored(_shared_runs(_first_runs(docs, _frequent_runs(counted))), "shared-runs")
+    frequent = _frequent_runs(counted)
+    shared = stored_in_turn((_shared_runs(_first_runs(docs, frequent, part)) for part in range(PARTS)), "shared-runs")
 
     near_sizes = "4 * least({0}, {1}) >= 3 * greatest({0}, {1})"
     partners = [shared.where(near_sizes.format("size", f"{partner}_size")).select(
@@ -272,18 +284,24 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     left = stored(placed.join(mixed_runs, "run", "left_semi").withColumn(
         "earlier", F.collect_list("run").over(earlier)).join(bits, "node"), "mixed-runs")
     release(placed)
-    x, y = left.alias("x"), left.alias("y")
-    # At the first run that two sets share, they can have no more in common than what follows.
-    at_most = F.expr("least(x.size - x.place, y.size - y.place)")
-    met = x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.node") < F.col("y.node"))
-                 & (F.col("x.component") != F.col("y.component"))
-                 & F.expr(near_sizes.format("x.size", "y.size"))
-                 & (7 * at_most >= 3 * (F.col("x.size") + F.col("y.size")))
-                 & ~F.arrays_overlap("x.earlier", "y.earlier") & _may_link("x.", "y.")) \
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"),
-                F.col("x.size").alias("a_size"), F.col("y.size").alias("b_size"))
-    across = stored(met.distinct().join(near, ["a", "b"], "left_anti"), "candidate-pairs")
-    release(left, near)
+
+    def met(part: int) -> DataFrame:
+        some = left.where(F.pmod("run", F.lit(PARTS)) == part)
+        x, y = some.alias("x"), some.alias("y")
+        # At the first run that two sets share, they can have no more in common than what follows.
+        at_most = F.expr("least(x.size - x.place, y.size - y.place)")
+        return x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.node") < F.col("y.node"))
+                      & (F.col("x.component") != F.col("y.component"))
+                      & F.expr(near_sizes.format("x.size", "y.size"))
+                      & (7 * at_most >= 3 * (F.col("x.size") + F.col("y.size")))
+                      & ~F.arrays_overlap("x.earlier", "y.earlier") & _may_link("x.", "y.")) \
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"),
+                    F.col("x.size").alias("a_size"), F.col("y.size").alias("b_size")).distinct()
+
+    pairs = stored_in_turn(map(met, range(PARTS)), "pairs-met")
+    release(left)
+    across = stored(pairs.distinct().join(near, ["a", "b"], "left_anti"), "candidate-pairs")
+    release(pairs, near)
     joined = connected_components(links.union(_links(docs, across, names)))
 
     labelled = stored(sized.join(joined, "node", "left").select(
