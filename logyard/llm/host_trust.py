@@ -8,7 +8,8 @@ ones loses standing. Every other page is blocked when its host has more distrust
 than trust.
 
 Host edges come from the pages' absolute links, and from each host to its parent
-domain and back, since one owner runs them.
+domain and back, since one owner runs them. Domains under which anyone can
+register, such as ``co.uk``, tie nobody together.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example
 DAMPING, TURNS = 0.85, 10
 #: A host is blocked when its distrust exceeds so many times its trust.
 DISTRUST_LIMIT = 1.0
+#: Country domains open to registration by anyone: a general label before a country's two letters.
+OPEN_DOMAIN = r"^(ac|co|com|edu|go|gob|gouv|gov|ne|net|or|org)\.[a-z]{2}$"
 _LINK = r"""(?i)\bhref\s*=\s*["']?[a-z][a-z0-9+.-]*://([^/?#"'\s>]+)"""
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -60,7 +63,8 @@ def host_edges(pages: DataFrame) -> DataFrame:
     hosts = pages.select("host").where("host <> ''").distinct()
     labels = F.split("host", r"\.")
     parents = hosts.where(F.size(labels) > 2).select(
-        F.col("host").alias("source"), F.regexp_replace("host", r"^[^.]*\.", "").alias("target"))
+        F.col("host").alias("source"), F.regexp_replace("host", r"^[^.]*\.", "").alias("target")) \
+        .where(~F.regexp_like("target", F.lit(OPEN_DOMAIN)))
     family = parents.union(parents.select("target", "source"))
     return linked.union(family).where("source <> target and source <> ''") \
         .groupBy("source", "target").agg(F.count("*").alias("links"))

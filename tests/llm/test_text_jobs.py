@@ -287,6 +287,15 @@ def test_few_ruled_pages_make_a_seed(spark):
     assert [got[i] for i in range(13, 20)] == ["block"] * 2 + ["allow"] * 5
 
 
+def test_distrust_stays_inside_one_owners_domain(spark):
+    hosts = ["spam.co.uk", "bbc.co.uk", "shop.co.uk", "www.spam.co.uk", "spam.example.net", "www.example.net"]
+    pages = spark.createDataFrame([(i, f"http://{host}/", None) for i, host in enumerate(hosts)],
+                                  "page_id bigint, url string, html string")
+    rules = [("block", "spam.co.uk/"), ("block", "spam.example.net/")]
+    got = {r.host: r.verdict for r in host_trust.judged_pages(pages, rules).collect()}
+    assert got == dict(zip(hosts, ["block", "allow", "allow", "block", "block", "block"]))
+
+
 def test_licences(spark):
     mit = licence_rules.SENTENCES["mit-grant"].replace(" of ", "\nof ") + ":\n\n" + licence_rules.SENTENCES["mit-notice"] + "."
     texts = ["Some text\nReleased under the MIT License.\nMore.", mit, licence_rules.SENTENCES["mit-notice"] + ".", None, "",
