@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from logyard.llm.tables import quoted, read_table
 from logyard.sources.interim import stored
-from logyard.llm.text_columns import let, match_spans
+from logyard.llm.text_columns import let, match_spans, overlapping, replace_spans
 
 #: A secret's name, letters in either case, with the value assigned to it.
 ASSIGNED = (r"""([pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]"""
@@ -97,9 +97,13 @@ def _spans(found: Column, kind: int) -> Column:
 def _tokens(text: Column, known: Column) -> Column:
     """Tokens outside the known spans, with their length class and p-value."""
     mixed = F.filter(match_spans(text, TOKEN), lambda x: F.regexp_like(x["found"], F.lit(MIXED)))
-    new = F.filter(mixed, lambda x: ~F.exists(
-        known, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))
-    return F.transform(new, lambda x: F.struct(
+
+    def outside(tokens: Column) -> Column:
+        marked = F.zip_with(tokens, overlapping(tokens, known), lambda x, met: F.struct(x.alias("token"), met.alias("met")))
+        return F.when((F.size(tokens) == 0) | (F.size(known) == 0), tokens).otherwise(
+            F.transform(F.filter(marked, lambda x: ~x["met"]), lambda x: x["token"]))
+
+    return F.transform(let(mixed, outside), lambda x: F.struct(
         x["start"].alias("start"), x["end"].alias("end"),
         F.least(F.floor(F.log2((x["end"] - x["start"]) / 20)), F.lit(5)).cast("int").alias("length_class"),
         F.greatest(F.ceil(100 * F.log10(randomness(x["found"]))), F.lit(-3000)).cast("int").alias("level")))
@@ -142,19 +146,10 @@ def secrets(docs: DataFrame) -> DataFrame:
 def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; texts without
     secrets stay as they are. Every row stays once, also if ``doc_id`` is null or repeated."""
-    begun = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-
-    def step(state: Column, span: Column) -> Column:
-        between = F.substring(F.col("text"), state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(
-            span["start"] >= state["at"], F.concat(state["text"], between, F.lit(mark)))
-            .otherwise(state["text"]).alias("text"))
-
-    cleaned = F.aggregate("_secret_spans", begun, step, lambda state: F.concat(
-        state["text"], F.substring(F.col("text"), state["at"] + 1, F.char_length("text"))))
     # The row travels as one column, so that no name in it can clash with another.
     row = F.struct(*(F.col(quoted(name)) for name in docs.columns)).alias("row")
-    masked = F.when(F.size("_secret_spans") == 0, F.col("text")).otherwise(cleaned)
+    masked = F.when(F.size("_secret_spans") == 0, F.col("text")).otherwise(
+        replace_spans(F.col("text"), F.col("_secret_spans"), mark))
     return _scanned(docs.select(row, "text"), ["row", "text"]).select(
         *((masked if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns))
 
