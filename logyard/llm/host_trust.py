@@ -18,13 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logyard.llm.tables import read_table
-from logyard.sources.interim import stored
+from logyard.sources.interim import release, stored
 
 #: Rules as (verdict, host and path); each fits the host with all its subdomains.
 RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
          ("block", "net/es/"), ("block", "net/fr/")]
-#: Share of rank that moves along edges, and how often it moves.
-DAMPING, TURNS = 0.85, 10
+#: Share of rank that moves along edges.
+DAMPING = 0.85
+#: Rank has settled when so many turns change less than this share of all of it.
+TURNS, SETTLED = 8, 1e-6
 #: A host is blocked when its distrust exceeds so many times its trust.
 DISTRUST_LIMIT = 1.0
 #: Country domains open to registration by anyone: a general label before a country's two letters.
@@ -71,7 +73,7 @@ def host_edges(pages: DataFrame) -> DataFrame:
 
 
 def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Per host its ``trust`` and ``distrust`` after rank has moved along the edges
+    """Per host its ``trust`` and ``distrust`` once rank that moves along the edges has settled,
     from seeds (``host``, ``trust``, ``distrust``), both kinds together summing to one
     at most: on one scale, so that few distrusted seeds don't outweigh many trusted ones.
 
@@ -86,12 +88,20 @@ def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     total = start.agg(F.sum("seed").alias("total"))
     start = stored(start.join(F.broadcast(total)).select(
         "kind", "host", (F.col("seed") / F.col("total")).alias("rank")), "host-seeds")
-    rank = start
-    for _ in range(TURNS):
-        moved = ways.join(rank.withColumnRenamed("host", "source"), ["kind", "source"]).select(
-            "kind", F.col("target").alias("host"), (DAMPING * F.col("rank") * F.col("share")).alias("rank"))
-        kept = start.withColumn("rank", (1 - DAMPING) * F.col("rank"))
-        rank = moved.union(kept).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+    rank, changed = start, 1.0
+    while changed > SETTLED:
+        before = rank
+        for _ in range(TURNS):
+            moved = ways.join(rank.withColumnRenamed("host", "source"), ["kind", "source"]).select(
+                "kind", F.col("target").alias("host"), (DAMPING * F.col("rank") * F.col("share")).alias("rank"))
+            kept = start.withColumn("rank", (1 - DAMPING) * F.col("rank"))
+            rank = moved.union(kept).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        rank = stored(rank, "host-ranks")
+        changes = rank.union(before.withColumn("rank", -F.col("rank"))).groupBy("kind", "host").agg(
+            F.abs(F.sum("rank")).alias("change"))
+        changed = changes.agg(F.sum("change")).first()[0] or 0.0
+        if before is not start:
+            release(before)
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("rank")).otherwise(0.0)).alias(kind)
     return rank.groupBy("host").agg(of("trust"), of("distrust"))
 

@@ -296,6 +296,31 @@ def test_distrust_stays_inside_one_owners_domain(spark):
     assert got == dict(zip(hosts, ["block", "allow", "allow", "block", "block", "block"]))
 
 
+def test_ranks_settle_as_in_plain_pagerank(spark):
+    rng = random.Random(15)
+    hosts = [f"h{i}.org" for i in range(12)]
+    edges = {(a, b): rng.randrange(1, 4) for a in hosts[:10] for b in rng.sample(hosts, 3) if a != b}
+    seeds = {"h0.org": (1.0, 0.0), "h3.org": (0.5, 0.5), "h7.org": (0.0, 1.0)}
+    total = sum(map(sum, seeds.values()))
+
+    def ranks(ways, start):
+        rank = dict(start)
+        for _ in range(300):
+            moved = {host: 0.15 * start.get(host, 0.0) for host in hosts}
+            for (a, b), links in ways.items():
+                moved[b] += 0.85 * rank.get(a, 0.0) * links / sum(n for (c, _), n in ways.items() if c == a)
+            rank = moved
+        return rank
+
+    trust = ranks(edges, {host: t / total for host, (t, _) in seeds.items()})
+    distrust = ranks({(b, a): n for (a, b), n in edges.items()}, {host: d / total for host, (_, d) in seeds.items()})
+    got = {r.host: (r.trust, r.distrust) for r in host_trust.spread(
+        spark.createDataFrame([(a, b, n) for (a, b), n in edges.items()], "source string, target string, links bigint"),
+        spark.createDataFrame([(host, *s) for host, s in seeds.items()], "host string, trust double, distrust double")).collect()}
+    for host in hosts:
+        assert got.get(host, (0.0, 0.0)) == pytest.approx((trust[host], distrust[host]), abs=1e-6)
+
+
 def test_licences(spark):
     mit = licence_rules.SENTENCES["mit-grant"].replace(" of ", "\nof ") + ":\n\n" + licence_rules.SENTENCES["mit-notice"] + "."
     texts = ["Some text\nReleased under the MIT License.\nMore.", mit, licence_rules.SENTENCES["mit-notice"] + ".", None, "",
