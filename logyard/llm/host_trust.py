@@ -26,9 +26,10 @@ RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example
 #: Share of rank that moves along edges.
 DAMPING = 0.85
 #: Rank has settled when so many turns change less than this share of all of it.
-TURNS, SETTLED = 8, 1e-6
-#: A host is blocked when its distrust exceeds so many times its trust.
-DISTRUST_LIMIT = 1.0
+TURNS, SETTLED = 4, 1e-6
+#: A host is blocked when its distrust exceeds so many times its trust: not if both are
+#: equal but for rounding.
+DISTRUST_LIMIT = 1 + 1e-6
 #: Country domains open to registration by anyone: a general label before a country's two letters.
 OPEN_DOMAIN = r"^(ac|co|com|edu|go|gob|gouv|gov|ne|net|or|org)\.[a-z]{2}$"
 _LINK = r"""(?i)\bhref\s*=\s*["']?[a-z][a-z0-9+.-]*://([^/?#"'\s>]+)"""
@@ -88,20 +89,26 @@ def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     total = start.agg(F.sum("seed").alias("total"))
     start = stored(start.join(F.broadcast(total)).select(
         "kind", "host", (F.col("seed") / F.col("total")).alias("rank")), "host-seeds")
-    rank, changed = start, 1.0
+    rank, changed, rounds = start, 1.0, 0
     while changed > SETTLED:
-        before = rank
+        before, rounds = rank, rounds + 1
         for _ in range(TURNS):
             moved = ways.join(rank.withColumnRenamed("host", "source"), ["kind", "source"]).select(
                 "kind", F.col("target").alias("host"), (DAMPING * F.col("rank") * F.col("share")).alias("rank"))
             kept = start.withColumn("rank", (1 - DAMPING) * F.col("rank"))
             rank = moved.union(kept).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        rank = stored(rank, "host-ranks")
-        changes = rank.union(before.withColumn("rank", -F.col("rank"))).groupBy("kind", "host").agg(
-            F.abs(F.sum("rank")).alias("change"))
-        changed = changes.agg(F.sum("change")).first()[0] or 0.0
-        if before is not start:
-            release(before)
+        # Rank that goes round in a closed group of hosts settles slowest: what is missing
+        # shrinks by the damping at each turn. Once, that is taken ahead (power extrapolation).
+        ahead = DAMPING ** TURNS / (1 - DAMPING ** TURNS) if rounds == 2 else 0.0
+        change = rank.withColumn("change", F.col("rank")).union(
+            before.select("kind", "host", F.lit(0.0), -F.col("rank"))).groupBy("kind", "host").agg(
+            F.sum("rank").alias("rank"), F.sum("change").alias("change"))
+        settled = stored(change.withColumn("rank", F.col("rank") + ahead * F.col("change")), "host-ranks")
+        changed = settled.agg(F.sum(F.abs("change"))).first()[0] or 0.0
+        rank = settled.drop("change")
+        if rounds > 1:
+            release(last)
+        last = settled
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("rank")).otherwise(0.0)).alias(kind)
     return rank.groupBy("host").agg(of("trust"), of("distrust"))
 
