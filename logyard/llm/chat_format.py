@@ -18,6 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logyard.llm.tables import quoted
+from logyard.llm.text_columns import let
+
 START, MIDDLE, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 #: The role whose texts a model learns to write.
 LEARNED_ROLE = "assistant"
@@ -60,7 +63,7 @@ def _filled(schema: T.StructType, path: str) -> Column | None:
     if not isinstance(kind, T.ArrayType) or not isinstance(kind.elementType, T.StructType) \
             or inner not in kind.elementType.names:
         return None
-    return F.exists(top, lambda turn: turn[inner].isNotNull())
+    return F.size(top) > 0
 
 
 def fingerprint(schema: T.StructType) -> Column:
@@ -79,21 +82,29 @@ def _turn(role: Column, text: Column) -> Column:
 
 
 def canonical_turns(records: DataFrame) -> DataFrame:
-    """``records`` with ``turns``, an array of ``role`` and ``text``; null for a
-    record of unknown layout. Null roles and texts become empty."""
-    names = set(records.columns)
-    turns = F.lit(None).cast("array<struct<role: string, text: string>>")
-    for layout in LAYOUTS:
-        if any(_filled(records.schema, path) is None for path in _paths(layout)):
-            continue
-        if "turns" in layout:
-            made = F.transform(layout["turns"], lambda turn: _turn(turn[layout["role"]], turn[layout["text"]]))
-        else:
-            made = F.array(*[_turn(F.lit(role), F.col(name)) for name, role in layout["fields"]])
-        turns = F.when(F.col("_fingerprint") == _print_of(_paths(layout)), made).otherwise(turns)
-    marked = records.withColumn("_fingerprint", fingerprint(records.schema))
-    return marked.select(*[F.col(f"`{name}`") for name in records.columns if name != "turns"],
-                         turns.alias("turns")) if names else marked
+    """``records`` with ``turns``, an array of ``role`` and ``text``, in place of any such
+    column; null for a record of unknown layout. Null roles and texts become empty."""
+    def chosen(found: Column) -> Column:
+        turns = F.lit(None).cast("array<struct<role: string, text: string>>")
+        for layout in LAYOUTS:
+            if any(_filled(records.schema, path) is None for path in _paths(layout)):
+                continue
+            fits = found == _print_of(_paths(layout))
+            if "turns" in layout:
+                made = F.transform(layout["turns"], lambda turn: _turn(turn[layout["role"]], turn[layout["text"]]))
+                # A record with an empty list and nothing else is a conversation without turns.
+                fits |= (found == _print_of([])) & F.col(layout["turns"]).isNotNull()
+            else:
+                made = F.array(*[_turn(F.lit(role), F.col(name)) for name, role in layout["fields"]])
+            turns = F.when(fits, made).otherwise(turns)
+        return turns
+
+    return records.select(*_others(records, "turns"), let(fingerprint(records.schema), chosen).alias("turns"))
+
+
+def _others(records: DataFrame, *replaced: str) -> list[Column]:
+    """The columns of ``records`` but for those replaced by new ones."""
+    return [F.col(quoted(name)) for name in records.columns if name.lower() not in replaced]
 
 
 def escaped(text: Column) -> Column:
@@ -111,7 +122,8 @@ def formatted(records: DataFrame) -> DataFrame:
     ``learned``, the loss mask: per turn the characters (``start``, ``end``,
     counted within the turn) that a model learns to write, null for none.
 
-    A record of unknown layout gets nulls, one without turns an empty string.
+    A record of unknown layout gets nulls, one without turns an empty string. Columns
+    ``formatted`` and ``learned`` of the input are replaced, and ``turns`` is left out.
     """
     def written(turn: Column) -> Column:
         return F.concat(F.lit(START), escaped(turn["role"]), F.lit(MIDDLE), escaped(turn["text"]), F.lit(END))
@@ -122,8 +134,8 @@ def formatted(records: DataFrame) -> DataFrame:
             start.alias("start"), (start + F.char_length(escaped(turn["text"]))).alias("end")))
 
     made = canonical_turns(records)
-    return made.select("*", F.array_join(F.transform("turns", written), "").alias("formatted"),
-                       F.transform("turns", mask).alias("learned")).drop("turns")
+    return made.select(*_others(made, "turns", "formatted", "learned"), F.array_join(F.transform("turns", written), "").alias("formatted"),
+                       F.transform("turns", mask).alias("learned"))
 
 
 def read_back(text: Column, learned: Column) -> tuple[Column, Column]:

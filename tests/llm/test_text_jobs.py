@@ -251,6 +251,20 @@ def test_chats_of_every_layout_read_back(spark):
     assert plain[4] is None
 
 
+def test_chats_without_texts_or_turns(spark):
+    # The chats are made up for the test.
+    records = spark.createDataFrame([
+        (1, [("user", None), ("assistant", None)], None, None, 7, 8, 9), (2, [], None, None, 7, 8, 9),
+        (3, [], "ask", "tell", 7, 8, 9), (4, None, None, None, 7, 8, 9), (5, [(None, None)], None, None, 7, 8, 9)],
+        "id int, messages array<struct<role: string, content: string>>, prompt string, response string, "
+        "formatted int, _fingerprint int, `a.b` int")
+    made = chat_format.formatted(records)
+    assert made.columns == ["id", "messages", "prompt", "response", "_fingerprint", "a.b", "formatted", "learned"]
+    turn = lambda role, text="": f"<|im_start|>{role}<|im_sep|>{text}<|im_end|>"
+    assert {row.id: row.formatted for row in made.collect()} == {
+        1: turn("user") + turn("assistant"), 2: "", 3: turn("user", "ask") + turn("assistant", "tell"), 4: None, 5: turn("")}
+
+
 def test_conversation_digests(spark):
     rows = spark.createDataFrame([(1, 1, "assistant", "é yes"), (1, 0, "user", None), (1, 2, None, "x"), (2, 0, "user", "q")],
                                  "conv_id bigint, turn bigint, role string, text string")
