@@ -54,12 +54,18 @@ def revenue_by_good_and_year(t: SalesTables) -> DataFrame:
 def revenue_by_buyer_and_year(t: SalesTables) -> DataFrame:
     """Exact revenue per (registered buyer, year); unknown buyers are left out.
 
-    The buyer check is a semi join on the aggregated rows, so the large buyer
-    never meets the buyers table more than once per year.
+    All prices of a product's year apply to a line, so each line meets their sum, one
+    broadcast row, and lines are grouped once, by buyer and year. The buyer check is a
+    semi join on the aggregated rows, so the large buyer never meets the buyers table
+    more than once per year.
     """
-    priced = _priced_unit_sums(t, ["client_id"], ["client_id"])
-    per_buyer = (priced.groupBy("client_id", F.col("year").cast("int").alias("year"))
-                 .agg(money_sum(F.col("rev")).alias("revenue")))
+    lines = with_orders(t.order_contents.select("order_id", "good_id", "quantity"),
+                        t.wood_orders, "ordered_ts", "client_id")
+    year_prices = t.prices.groupBy("good_id", order_year("date_start").alias("year")).agg(F.sum("price").alias("price"))
+    priced = lines.withColumn("year", order_year("ordered_ts")).join(
+        t.broadcast(year_prices, "prices"), ["good_id", "year"])
+    per_buyer = priced.groupBy("client_id", F.col("year").cast("int").alias("year")).agg(
+        money_sum(F.col("quantity").cast("decimal(10,0)") * F.col("price")).alias("revenue"))
     return per_buyer.join(t.buyers.select(F.col("id").alias("client_id")), "client_id",
                           "left_semi")
 
