@@ -121,11 +121,12 @@ def monthly_units_with_delta(t: SalesTables) -> DataFrame:
 def largest_order_per_buyer(t: SalesTables) -> DataFrame:
     """Each buyer's single largest order by units (NULL largest, then smaller id).
 
-    Per-order totals come from a shuffle on ``order_id``; the pick per buyer is
+    Lines meet their order's other lines in a shuffle on ``order_id``, spread so that
+    no task holds more orders as the tables grow; the pick per buyer is
     an aggregate with map-side combining, so the buyer holding a third of all
     orders is reduced inside every task instead of landing on one.
     """
-    per_order = _lines(t).groupBy("order_id").agg(F.sum("quantity").cast("bigint").alias("n_items"))
+    per_order = t.spread(_lines(t), "order_id").groupBy("order_id").agg(F.sum("quantity").cast("bigint").alias("n_items"))
     orders = t.wood_orders.where(F.col("client_id").isNotNull()).select(
         F.col("id").alias("order_id"), "client_id")
     joined = per_order.join(orders, "order_id")
