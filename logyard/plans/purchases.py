@@ -87,12 +87,13 @@ def goods_bought_together(t: SalesTables) -> DataFrame:
     times more that is than if they were bought independently (``lift``).
 
     Pairs are made row by row from an order's set of products and counted before
-    they are shuffled.
+    they are shuffled. Lines are spread by order first, since a task makes several
+    pairs from each line and counts them in memory.
     """
     lines = t.lookup_join(t.order_contents.select("order_id", "good_id"),
                           t.goods.select(F.col("id").alias("good_id")), "good_id", "left_semi", "goods")
     orders = t.wood_orders.select(F.col("id").alias("order_id"))
-    baskets = lines.join(orders, "order_id", "left_semi").groupBy("order_id").agg(
+    baskets = t.spread(lines, "order_id").join(orders, "order_id").groupBy("order_id").agg(
         F.collect_set("good_id").alias("goods"))
     holding = baskets.select(F.explode("goods").alias("good")).groupBy("good").agg(F.count("*").alias("n"))
     pairs = baskets.select("goods", F.explode("goods").alias("good_a")).select(
