@@ -61,14 +61,19 @@ def priced_units(t: SalesTables, length_over, orders: DataFrame, key: str) -> Da
     product and year and are multiplied in exact decimals; this is exact
     because every line of a group matches the same price rows. The 'yyyy-MM'
     label is formatted on aggregated rows only.
+
+    With a catalogue too large to broadcast, there are nearly as many such sums as
+    lines. Then lines are spread over tasks by number, for their join and for the sums.
     """
     goods_cols = [key] if key == "wood_type_id" else []
     lines = t.lookup_join(t.order_contents.select("order_id", "good_id", "quantity"),
                           _kept_goods(t, length_over, *goods_cols), "good_id", "inner",
                           "goods", "wood_types")
     order_cols = ["ordered_ts"] + ([] if goods_cols else [key])
-    lines = with_orders(lines, orders, *order_cols)
-    units = (lines.groupBy("good_id", key, month_start("ordered_ts").alias("_month"))
+    large = not t.is_small("goods")
+    lines = with_orders(t.spread(lines, "order_id") if large else lines, orders, *order_cols).select(
+        "good_id", key, month_start("ordered_ts").alias("_month"), "quantity")
+    units = ((t.spread(lines, "good_id", key, "_month") if large else lines).groupBy("good_id", key, "_month")
              .agg(F.sum("quantity").alias("units"))
              .withColumn("_year", order_year("_month")))
     prices = t.broadcast(t.prices.select("good_id", order_year("date_start").alias("_year"),
