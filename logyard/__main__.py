@@ -29,7 +29,7 @@ def job_names() -> list[str]:
 
 def job_parameters(job, given: list[str]) -> dict:
     """``name=value`` texts as arguments of a job, read as the type of their defaults."""
-    known = list(inspect.signature(job).parameters.values())[2:]
+    known = [p for p in inspect.signature(job).parameters.values() if p.kind is not p.KEYWORD_ONLY][2:]
     defaults = {p.name: p.default for p in known}
     values = {}
     for text in given:

@@ -51,7 +51,8 @@ def unit_totals_by_size(t: SalesTables, year: int = 2018, last_year: int | None
     through ``last_year`` (default: ``year`` alone)."""
     last = year if last_year is None else last_year
     orders = t.wood_orders.where(in_range("ordered_ts", dt.date(year, 1, 1), dt.date(last + 1, 1, 1)))
-    lines = with_orders(t.order_contents.select("order_id", "good_id", "quantity"), orders)
+    lines = with_orders(t.order_contents.select("order_id", "good_id", "quantity"),
+                        t.broadcast(orders, "wood_orders"))
     return _size_totals(t, lines, [])
 
 
